@@ -30,3 +30,9 @@ def wedge_count(degree: Column | str) -> Column:
     """``d(d-1)/2`` in exact 64-bit arithmetic (the product is always even)."""
     d = _col(degree).cast("long")
     return F.shiftright(d * (d - F.lit(1)), 1)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))

@@ -39,17 +39,34 @@ def oriented_edges(edges: DataFrame, degree_table: DataFrame | None = None, by:
     )
 
 
-def triangles(edges: DataFrame, degree_table: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Every triangle of a simple graph once, as ``(a, b, c)`` in rank order."""
+def triangles(edges: DataFrame, degree_table: DataFrame | None = None, by: Sequence[str] = (),
+              value: DataFrame | None = None, value_col: str | None = None) -> DataFrame:
+    """Every triangle of a simple graph once, as ``(a, b, c)`` in rank order.
+
+    With ``value``, a table ``(by, src, dst, value_col)`` keyed like the
+    edges, each triangle also carries its three edges' values as ``v_ab``,
+    ``v_ac`` and ``v_bc``.
+    """
     up = oriented_edges(edges, degree_table, by)
-    first = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("hi_degree").alias("b_degree"))
-    second = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("c"), F.col("hi_degree").alias("c_degree"))
+    if value is not None:
+        v = value.select(*by, "src", "dst", F.col(value_col).alias("_v"))
+        up = up.join(
+            v,
+            [*(up[k] == v[k] for k in by), F.least(up["lo"], up["hi"]) == v["src"], F.greatest(up["lo"], up["hi"]) == v["dst"]],
+        ).select(*[up[k] for k in by], up["lo"], up["hi"], up["lo_degree"], up["hi_degree"], v["_v"])
+    carry = ["_v"] if value is not None else []
+    first = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("hi_degree").alias("b_degree"),
+                      *[F.col(c).alias("v_ab") for c in carry])
+    second = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("c"), F.col("hi_degree").alias("c_degree"),
+                       *[F.col(c).alias("v_ac") for c in carry])
     wedges = first.join(second, [*by, "a"]).where(
         (F.col("b_degree") < F.col("c_degree"))
         | ((F.col("b_degree") == F.col("c_degree")) & (F.col("b") < F.col("c")))
     )
-    closing = up.select(*by, F.col("lo").alias("b"), F.col("hi").alias("c"))
-    return wedges.join(closing, [*by, "b", "c"], "left_semi").select(*by, "a", "b", "c")
+    closing = up.select(*by, F.col("lo").alias("b"), F.col("hi").alias("c"), *[F.col(c).alias("v_bc") for c in carry])
+    if value is None:
+        return wedges.join(closing, [*by, "b", "c"], "left_semi").select(*by, "a", "b", "c")
+    return wedges.join(closing, [*by, "b", "c"]).select(*by, "a", "b", "c", "v_ab", "v_ac", "v_bc")
 
 
 def vertex_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +121,7 @@ def graph_totals(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.shiftright(F.sum("degree"), 1).alias("n_edges"),
         F.max("degree").alias("max_degree"),
         F.sum(wedge_count("degree")).alias("n_wedges"),
-    )
+    )  # the same aggregate as graph_totals_without_triangles, sharing ``deg``
     tri = triangles(edges, deg, by).groupBy(*by).agg(F.count(F.lit(1)).alias("triangles"))
     # Stack the two aggregates and fold them per graph: no join is needed, and
     # a graph without triangles (or without edges) still gets its zeros.
@@ -118,6 +135,16 @@ def graph_totals(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("coeff", coeff)
 
 
+def graph_totals_without_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per graph: ``n_vertices, n_edges, max_degree, n_wedges`` from the degree table alone."""
+    return degrees(edges, by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.shiftright(F.sum("degree"), 1).alias("n_edges"),
+        F.max("degree").alias("max_degree"),
+        F.sum(wedge_count("degree")).alias("n_wedges"),
+    )
+
+
 def exact_triangle_count(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number of triangles of a simple graph (one row; 0 when there are none)."""
     tri = triangles(edges, None, by)

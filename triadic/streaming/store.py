@@ -1,0 +1,214 @@
+"""An append-only, exactly-once store of the simple interaction graph.
+
+Each merged batch adds delta tables under its own attempt folder:
+
+* ``obs``: new ``(src, dst, seen_at)`` observations of unordered pairs
+  (a re-delivered or reversed copy of a stored observation adds nothing);
+* ``pairs``: pairs stored for the first time, with the batch's ``seen_at`` range;
+* ``vertex``: per vertex, degree added by new pairs, triangles closed by new
+  pairs, and the earliest ``seen_at`` in the batch;
+* ``report``: one row describing the merge.
+
+A batch counts only once its commit marker names its attempt folder, so a
+batch interrupted halfway is invisible and is simply redone, and a batch that
+is already committed is skipped.  Nothing is ever rewritten or deleted.  The
+current tables are the deltas folded by key (``edges``, ``vertex_state``).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from triadic.functions.binning import degree_bin, wedge_count
+
+PAIR_COLS = ["src", "dst"]
+
+
+class EdgeStore:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._jpath = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._jpath(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # Commit bookkeeping ---------------------------------------------------------
+
+    def _commit_dir(self) -> str:
+        return f"{self.path}/_commits"
+
+    def committed(self) -> dict[str, str]:
+        """Committed batch name -> attempt id."""
+        d = self._jpath(self._commit_dir())
+        if not self._fs.exists(d):
+            return {}
+        out = {}
+        for status in self._fs.listStatus(d):
+            name = status.getPath().getName()
+            batch, _, attempt = name.partition("@")
+            out[batch] = attempt
+        return out
+
+    def _commit(self, batch: str, attempt: str) -> None:
+        marker = self._jpath(f"{self._commit_dir()}/{batch}@{attempt}")
+        self._fs.create(marker, False).close()
+
+    def _paths(self, table: str) -> list[str]:
+        return [f"{self.path}/{table}/batch={b}/attempt={a}" for b, a in sorted(self.committed().items())]
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        paths = self._paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    # Current tables -----------------------------------------------------------------
+
+    OBS_SCHEMA = "src bigint, dst bigint, seen_at timestamp"
+    PAIR_SCHEMA = "src bigint, dst bigint"
+    VERTEX_SCHEMA = "id bigint, degree_added bigint, triangles_added bigint, min_seen timestamp"
+    REPORT_SCHEMA = ("batch string, n_rows bigint, n_edges bigint, n_new bigint, n_known bigint, n_stored bigint")
+
+    def observations(self) -> DataFrame:
+        return self._read("obs", self.OBS_SCHEMA)
+
+    def edges(self) -> DataFrame:
+        """``(src, dst, first_seen, last_seen, n_observations)`` of every stored pair."""
+        return self.observations().groupBy(*PAIR_COLS).agg(
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            F.count(F.lit(1)).alias("n_observations"),
+        )
+
+    def pairs(self) -> DataFrame:
+        return self._read("pairs", self.PAIR_SCHEMA)
+
+    def vertex_state(self) -> DataFrame:
+        """``(id, degree, triangles, first_seen)`` of every vertex of the stored graph."""
+        return self._read("vertex", self.VERTEX_SCHEMA).groupBy("id").agg(
+            F.sum("degree_added").alias("degree"),
+            F.sum("triangles_added").alias("triangles"),
+            F.min("min_seen").alias("first_seen"),
+        ).where(F.col("degree") > 0)
+
+    def reports(self) -> DataFrame:
+        return self._read("report", self.REPORT_SCHEMA)
+
+    # Merging ----------------------------------------------------------------------------
+
+    def merge(self, batch_rows: DataFrame, batch: str) -> None:
+        """Merges raw log rows ``(src, dst, seen_at, ...)`` as batch ``batch`` (exactly once)."""
+        if batch in self.committed():
+            return
+        attempt = uuid.uuid4().hex
+
+        def base(table: str) -> str:
+            return f"{self.path}/{table}/batch={batch}/attempt={attempt}"
+
+        s, d = F.col("src"), F.col("dst")
+        valid = batch_rows.where(s.isNotNull() & d.isNotNull() & (s != d)).select(
+            F.least(s, d).alias("src"), F.greatest(s, d).alias("dst"), "seen_at"
+        )
+        stored_obs = self.observations()
+        stored_pairs = self.pairs()
+
+        new_obs = valid.distinct().join(stored_obs, [*PAIR_COLS, "seen_at"], "left_anti")
+        new_obs.write.mode("errorifexists").parquet(base("obs"))
+
+        batch_pairs = valid.select(*PAIR_COLS).distinct()
+        new_pairs = batch_pairs.join(stored_pairs, PAIR_COLS, "left_anti")
+        new_pairs.write.mode("errorifexists").parquet(base("pairs"))
+        new_pairs = self.spark.read.schema(self.PAIR_SCHEMA).parquet(base("pairs"))
+
+        closed = self._closed_triangles(stored_pairs, new_pairs)
+        degree_inc = new_pairs.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(1).cast("long").alias("d"),
+                                      F.lit(0).cast("long").alias("t"), F.lit(None).cast("timestamp").alias("s"))
+        tri_inc = closed.select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(0).cast("long").alias("d"),
+                                F.lit(1).cast("long").alias("t"), F.lit(None).cast("timestamp").alias("s"))
+        seen = valid.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(0).cast("long").alias("d"),
+                            F.lit(0).cast("long").alias("t"), F.col("seen_at").alias("s"))
+        vertex = degree_inc.unionByName(tri_inc).unionByName(seen).groupBy("id").agg(
+            F.sum("d").alias("degree_added"), F.sum("t").alias("triangles_added"), F.min("s").alias("min_seen")
+        )
+        vertex.write.mode("errorifexists").parquet(base("vertex"))
+
+        n_rows = batch_rows.agg(F.count(F.lit(1)).alias("n_rows"))
+        n_edges = batch_pairs.agg(F.count(F.lit(1)).alias("n_edges"))
+        n_new = new_pairs.agg(F.count(F.lit(1)).alias("n_new"))
+        n_before = stored_pairs.agg(F.count(F.lit(1)).alias("n_before"))
+        parts = [n_rows, n_edges, n_new, n_before]
+        names = ["n_rows", "n_edges", "n_new", "n_before"]
+        stacked = None
+        for p in parts:
+            filled = p.select(*[(F.col(n) if n in p.columns else F.lit(None).cast("long")).alias(n) for n in names])
+            stacked = filled if stacked is None else stacked.unionByName(filled)
+        report = stacked.agg(*[F.coalesce(F.max(n), F.lit(0).cast("long")).alias(n) for n in names]).select(
+            F.lit(batch).alias("batch"), "n_rows", "n_edges", "n_new",
+            (F.col("n_edges") - F.col("n_new")).alias("n_known"),
+            (F.col("n_before") + F.col("n_new")).alias("n_stored"),
+        )
+        report.coalesce(1).write.mode("errorifexists").parquet(base("report"))
+        self._commit(batch, attempt)
+
+    def _closed_triangles(self, stored_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+        """Triangles of the graph after the merge that contain at least one new pair, once each.
+
+        For a new pair ``{u, v}`` the third vertices ``w`` are found among the
+        neighbours of its lower-degree end only and checked against the other
+        end, so a hub's neighbourhood is never expanded.  A triangle with
+        several new pairs is kept only from the smallest of them.
+        """
+        flagged = stored_pairs.select(*PAIR_COLS, F.lit(False).alias("new")).unionByName(
+            new_pairs.select(*PAIR_COLS, F.lit(True).alias("new"))
+        )
+        adj = flagged.select(
+            F.inline(F.array(
+                F.struct(F.col("src").alias("x"), F.col("dst").alias("w"), F.col("new").alias("new")),
+                F.struct(F.col("dst").alias("x"), F.col("src").alias("w"), F.col("new").alias("new")),
+            ))
+        )
+        deg = adj.groupBy("x").agg(F.count(F.lit(1)).alias("deg"))
+        np = (
+            new_pairs.join(deg.select(F.col("x").alias("src"), F.col("deg").alias("ds")), "src")
+            .join(deg.select(F.col("x").alias("dst"), F.col("deg").alias("dd")), "dst")
+        )
+        src_low = (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))
+        np = np.select("src", "dst",
+                       F.when(src_low, F.col("src")).otherwise(F.col("dst")).alias("x"),
+                       F.when(src_low, F.col("dst")).otherwise(F.col("src")).alias("y"))
+        # Third vertex w from x's neighbours; the pair {x, w} carries its "new" flag.
+        cand = np.join(adj, "x").where(F.col("w") != F.col("y")).select(
+            "src", "dst", "w", F.col("new").alias("new_xw"), "x", "y"
+        )
+        yw = flagged.select(F.col("src").alias("_p"), F.col("dst").alias("_q"), F.col("new").alias("new_yw"))
+        cand = cand.join(yw, (F.least("y", "w") == F.col("_p")) & (F.greatest("y", "w") == F.col("_q")))
+        # Keep the triangle only from its smallest new pair.
+        xw_lo, xw_hi = F.least("x", "w"), F.greatest("x", "w")
+        yw_lo, yw_hi = F.least("y", "w"), F.greatest("y", "w")
+        smaller_xw = F.col("new_xw") & ((xw_lo < F.col("src")) | ((xw_lo == F.col("src")) & (xw_hi < F.col("dst"))))
+        smaller_yw = F.col("new_yw") & ((yw_lo < F.col("src")) | ((yw_lo == F.col("src")) & (yw_hi < F.col("dst"))))
+        return cand.where(~smaller_xw & ~smaller_yw).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("c"))
+
+
+def bin_totals(vertex_state: DataFrame, tau: int = 1000, omega: float = 2) -> DataFrame:
+    """``(bin, n_vertices, n_wedges)`` from current vertex degrees."""
+    return vertex_state.groupBy(degree_bin("degree", tau, omega).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_vertices"), F.sum(wedge_count("degree")).alias("n_wedges")
+    )
+
+
+def clustering_profile(vertex_state: DataFrame, tau: int = 1000, omega: float = 2) -> DataFrame:
+    """Exact per-bin profile from current vertex degrees and triangle counts."""
+    w = wedge_count("degree")
+    local = F.when(F.col("degree") >= 2, F.col("triangles").cast("double") / w.cast("double"))
+    per_bin = vertex_state.groupBy(degree_bin("degree", tau, omega).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.avg(local).alias("coeff"),
+        F.sum("triangles").alias("triangle_corners"),
+        F.sum(w).alias("n_wedges"),
+    )
+    weighted = F.when(F.col("n_wedges") > 0, F.col("triangle_corners").cast("double") / F.col("n_wedges").cast("double"))
+    return per_bin.select("bin", "n_vertices", "coeff", "triangle_corners", weighted.alias("weighted_coeff"))
