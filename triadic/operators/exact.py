@@ -82,16 +82,17 @@ def _corner_counts(tri: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def local_clustering(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def local_clustering(edges: DataFrame, by: Sequence[str] = (), degree_table: DataFrame | None = None) -> DataFrame:
     """``(id, degree, triangles, coeff)`` with ``coeff = triangles / (d(d-1)/2)``, null below degree 2."""
-    deg = degrees(edges, by)
+    deg = degree_table if degree_table is not None else degrees(edges, by)
     corners = _corner_counts(triangles(edges, deg, by), by)
     t = deg.join(corners, [*by, "id"], "left").withColumn("triangles", F.coalesce("triangles", F.lit(0).cast("long")))
     coeff = F.when(F.col("degree") >= 2, F.col("triangles").cast("double") / wedge_count("degree").cast("double"))
     return t.select(*by, "id", "degree", "triangles", coeff.alias("coeff"))
 
 
-def exact_clustering_profile(edges: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
+def exact_clustering_profile(edges: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = (),
+                             degree_table: DataFrame | None = None) -> DataFrame:
     """Per degree bin: ``n_vertices``, mean local ``coeff``, ``triangle_corners`` and ``weighted_coeff``.
 
     ``coeff`` averages vertices equally (null when no vertex has degree >= 2);
@@ -99,7 +100,7 @@ def exact_clustering_profile(edges: DataFrame, tau: int = 1000, omega: float = 2
     the wedge-sampling estimate measures.  ``triangle_corners`` counts a
     triangle once per corner in the bin, so summing it over bins gives 3T.
     """
-    local = local_clustering(edges, by).withColumn("bin", degree_bin("degree", tau, omega))
+    local = local_clustering(edges, by, degree_table).withColumn("bin", degree_bin("degree", tau, omega))
     per_bin = local.groupBy(*by, "bin").agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.avg("coeff").alias("coeff"),

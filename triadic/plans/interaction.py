@@ -275,3 +275,80 @@ def _fold_one_row(parts: list[DataFrame]) -> DataFrame:
         filled = p.select(*[(F.col(n) if n in p.columns else F.lit(None).cast(types[n])).alias(n) for n in names])
         stacked = filled if stacked is None else stacked.unionByName(filled)
     return stacked.agg(*[F.max(n).alias(n) for n in names])
+
+
+# Writing results ----------------------------------------------------------------------
+
+def export_interaction_edge_list(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the simple graph as headerless ``src,dst`` text and returns what reading it back gives."""
+    from triadic.session import fresh_work_dir
+    from triadic.sources.edge_lists import read_edge_list, write_edge_list
+
+    target = out or fresh_work_dir(spark, "edge-list")
+    write_edge_list(interaction_graph(spark, folder), target, mode="overwrite" if out else "errorifexists")
+    return read_edge_list(spark, target)
+
+
+def export_interaction_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes ``estimate.csv`` and ``exact.csv`` profile files and returns the data lines written.
+
+    Returns ``(kind, bin, coeff, error)``; ``error`` is null on exact lines.
+    """
+    from triadic.session import fresh_work_dir
+    from triadic.sources.profiles import estimate_profile_lines, exact_profile_lines, parse_profile_lines, write_profile_lines
+
+    target = out or fresh_work_dir(spark, "profiles")
+    g = interaction_graph(spark, folder)
+    est = estimate.approx_clustering_profile(g, K, TAU, OMEGA, SEED, DELTA)
+    exa = exact.exact_clustering_profile(g, TAU, OMEGA)
+    write_profile_lines(estimate_profile_lines(est), f"{target}/estimate.csv")
+    write_profile_lines(exact_profile_lines(exa), f"{target}/exact.csv")
+    back = []
+    for kind in ("estimate", "exact"):
+        lines = spark.read.text(f"{target}/{kind}.csv").select(F.col("value").alias("line"))
+        header = F.col("line").isin("degree,coeff,error", '"deg","avg(ccoef)"')
+        numbered = lines.withColumn("line_no", F.when(header, F.lit(1)).otherwise(F.lit(2)))
+        parsed = parse_profile_lines(numbered).select(
+            F.lit(kind).alias("kind"), "bin", "coeff",
+            (F.col("error") if kind == "estimate" else F.lit(None).cast("double")).alias("error"),
+        )
+        back.append(parsed)
+    return back[0].unionByName(back[1])
+
+
+def interaction_graph_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scheduled report: store the simple graph and both profiles, then summarise them in one row.
+
+    The simple edges are written first and both profiles are computed from the
+    stored table, which cuts the lineage back to the raw log; the summary is
+    then read off the two stored profiles and the bin totals.
+    """
+    from triadic.session import fresh_work_dir
+
+    target = out or fresh_work_dir(spark, "interaction-report")
+    interaction_graph(spark, folder).write.mode("errorifexists").parquet(f"{target}/simple_edges")
+    g = spark.read.parquet(f"{target}/simple_edges")
+    deg = degree.degrees(g)
+    est, bins = estimate.binned_estimates(g, K, TAU, OMEGA, SEED, (), deg)
+    estimate.add_error(est.drop("seed"), DELTA).write.mode("errorifexists").parquet(f"{target}/estimate_profile")
+    exact.exact_clustering_profile(g, TAU, OMEGA, degree_table=deg).write.mode("errorifexists").parquet(
+        f"{target}/exact_profile"
+    )
+    est_p = spark.read.parquet(f"{target}/estimate_profile")
+    exa_p = spark.read.parquet(f"{target}/exact_profile")
+    sizes = deg.agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.coalesce(F.shiftright(F.sum("degree"), 1), F.lit(0).cast("long")).alias("n_edges"),
+    )
+    glob = estimate.global_from_estimates(est_p, bins)
+    corners = exa_p.agg(F.coalesce(F.sum("triangle_corners"), F.lit(0).cast("long")).alias("corners"))
+    one = _fold_one_row([sizes, glob, corners])
+    w = F.col("n_wedges")
+    t_exact = F.expr("corners DIV 3")
+    return one.select(
+        "n_vertices", "n_edges", "n_wedges",
+        F.round(F.col("weighted") / 3.0).cast("long").alias("triangles_estimate"),
+        t_exact.alias("triangles_exact"),
+        F.when(w > 0, F.col("weighted") / w.cast("double")).alias("coeff_estimate"),
+        F.when(w > 0, F.lit(3.0) * t_exact / w.cast("double")).alias("coeff_exact"),
+    )

@@ -105,10 +105,10 @@ def merge_daily_loads(spark: SparkSession, folder: str, store: str | None = None
     from triadic.streaming.store import EdgeStore
 
     raw = links(spark, folder).withColumn("load_date", utc_date("loaded_at"))
-    target = EdgeStore(spark, store or fresh_work_dir(spark, "edge-store"))
+    target = EdgeStore(spark, store or fresh_work_dir(spark, "edge-store"), track_vertices=False)
     dates = [r.load_date for r in raw.select("load_date").distinct().orderBy("load_date").toLocalIterator()]
-    reports = []
     for day in dates:
-        batch = raw.where(F.col("load_date") == F.lit(day)).drop("load_date")
-        reports.append(target.merge(batch, f"load_date={day.isoformat()}"))
-    return target.reports()
+        target.merge(raw.where(F.col("load_date") == F.lit(day)).drop("load_date"), day.isoformat())
+    return target.reports().select(
+        F.col("batch").cast("date").alias("load_date"), "n_rows", "n_edges", "n_new", "n_known", "n_stored"
+    )

@@ -30,12 +30,12 @@ def parse_profile_lines(lines: DataFrame, line: str = "line", line_no: str = "li
     coeff = raw_coeff.try_cast("double")
     coeff = F.when(F.upper(raw_coeff).isin("NA", "NAN") | F.isnan(coeff), None).otherwise(coeff)
     error = F.when(F.size(fields) >= 3, trim_blanks(F.get(fields, 2)).try_cast("double")).otherwise(F.lit(0.0))
-    return data.drop("_text").select(
+    return data.select(
         "*",
         trim_blanks(F.get(fields, 0)).try_cast("long").alias("bin"),
         coeff.alias("coeff"),
         error.alias("error"),
-    )
+    ).drop("_text")
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:

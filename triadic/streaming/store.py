@@ -28,8 +28,11 @@ PAIR_COLS = ["src", "dst"]
 
 
 class EdgeStore:
-    def __init__(self, spark: SparkSession, path: str):
+    """The store at ``path``; ``track_vertices=False`` keeps only the edge deltas."""
+
+    def __init__(self, spark: SparkSession, path: str, track_vertices: bool = True):
         self.spark = spark
+        self.track_vertices = track_vertices
         self.path = path.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._jpath = jvm.org.apache.hadoop.fs.Path
@@ -123,17 +126,8 @@ class EdgeStore:
         new_pairs.write.mode("errorifexists").parquet(base("pairs"))
         new_pairs = self.spark.read.schema(self.PAIR_SCHEMA).parquet(base("pairs"))
 
-        closed = self._closed_triangles(stored_pairs, new_pairs)
-        degree_inc = new_pairs.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(1).cast("long").alias("d"),
-                                      F.lit(0).cast("long").alias("t"), F.lit(None).cast("timestamp").alias("s"))
-        tri_inc = closed.select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(0).cast("long").alias("d"),
-                                F.lit(1).cast("long").alias("t"), F.lit(None).cast("timestamp").alias("s"))
-        seen = valid.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(0).cast("long").alias("d"),
-                            F.lit(0).cast("long").alias("t"), F.col("seen_at").alias("s"))
-        vertex = degree_inc.unionByName(tri_inc).unionByName(seen).groupBy("id").agg(
-            F.sum("d").alias("degree_added"), F.sum("t").alias("triangles_added"), F.min("s").alias("min_seen")
-        )
-        vertex.write.mode("errorifexists").parquet(base("vertex"))
+        if self.track_vertices:
+            self._write_vertex_deltas(valid, stored_pairs, new_pairs, base("vertex"))
 
         n_rows = batch_rows.agg(F.count(F.lit(1)).alias("n_rows"))
         n_edges = batch_pairs.agg(F.count(F.lit(1)).alias("n_edges"))
@@ -153,6 +147,20 @@ class EdgeStore:
         report.coalesce(1).write.mode("errorifexists").parquet(base("report"))
         self._commit(batch, attempt)
 
+    def _write_vertex_deltas(self, valid: DataFrame, stored_pairs: DataFrame, new_pairs: DataFrame, path: str) -> None:
+        """Per vertex of the batch: degree added, triangles closed and earliest sighting."""
+        closed = self._closed_triangles(stored_pairs, new_pairs)
+        degree_inc = new_pairs.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(1).cast("long").alias("d"),
+                                      F.lit(0).cast("long").alias("t"), F.lit(None).cast("timestamp").alias("s"))
+        tri_inc = closed.select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(0).cast("long").alias("d"),
+                                F.lit(1).cast("long").alias("t"), F.lit(None).cast("timestamp").alias("s"))
+        seen = valid.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(0).cast("long").alias("d"),
+                            F.lit(0).cast("long").alias("t"), F.col("seen_at").alias("s"))
+        vertex = degree_inc.unionByName(tri_inc).unionByName(seen).groupBy("id").agg(
+            F.sum("d").alias("degree_added"), F.sum("t").alias("triangles_added"), F.min("s").alias("min_seen")
+        )
+        vertex.write.mode("errorifexists").parquet(path)
+
     def _closed_triangles(self, stored_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
         """Triangles of the graph after the merge that contain at least one new pair, once each.
 
