@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triadic.functions.binning import utc_date
 from triadic.operators import compare, degree, edges, estimate, exact, sampling
 from triadic.plans import DELTA, K, OMEGA, SEED, TAU
+from triadic.session import materialize
 from triadic.sources.tables import read_table
 
 
@@ -26,6 +27,11 @@ def interaction_graph(spark: SparkSession, folder: str) -> DataFrame:
     return edges.simplify(links(spark, folder).select("src", "dst"))
 
 
+def stored_interaction_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The simple graph, computed once for jobs that read it in several branches."""
+    return materialize(interaction_graph(spark, folder))
+
+
 # Cleaning the raw log ---------------------------------------------------------
 
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,23 +143,23 @@ def interaction_edge_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_sampled_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sampled_neighbors(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return sampling.sampled_neighbors(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 def interaction_sample_wedges(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sample_wedges(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return sampling.sample_wedges(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 def interaction_close_wedges(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.close_wedges(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return sampling.close_wedges(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 def interaction_tally_wedges(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.tally_wedges(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return estimate.tally_wedges(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 def interaction_estimate_by_bin(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.estimate_by_bin(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return estimate.estimate_by_bin(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 def interaction_estimate_with_error(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,33 +167,33 @@ def interaction_estimate_with_error(spark: SparkSession, folder: str) -> DataFra
 
 
 def interaction_approx_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.approx_clustering_profile(interaction_graph(spark, folder), K, TAU, OMEGA, SEED, DELTA)
+    return estimate.approx_clustering_profile(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED, DELTA)
 
 
 def interaction_approx_global_clustering(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.approx_global_clustering(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return estimate.approx_global_clustering(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 def interaction_approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.approx_triangle_count(interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return estimate.approx_triangle_count(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
 # Exact measures ---------------------------------------------------------------------
 
 def interaction_vertex_triangles(spark: SparkSession, folder: str) -> DataFrame:
-    return exact.vertex_triangles(interaction_graph(spark, folder))
+    return exact.vertex_triangles(stored_interaction_graph(spark, folder))
 
 
 def interaction_local_clustering(spark: SparkSession, folder: str) -> DataFrame:
-    return exact.local_clustering(interaction_graph(spark, folder))
+    return exact.local_clustering(stored_interaction_graph(spark, folder))
 
 
 def interaction_exact_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return exact.exact_clustering_profile(interaction_graph(spark, folder), TAU, OMEGA).orderBy("bin")
+    return exact.exact_clustering_profile(stored_interaction_graph(spark, folder), TAU, OMEGA).orderBy("bin")
 
 
 def interaction_exact_global_clustering(spark: SparkSession, folder: str) -> DataFrame:
-    return exact.exact_global_clustering(interaction_graph(spark, folder))
+    return exact.exact_global_clustering(stored_interaction_graph(spark, folder))
 
 
 def interaction_exact_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,19 +201,19 @@ def interaction_exact_triangle_count(spark: SparkSession, folder: str) -> DataFr
 
 
 def interaction_average_local_clustering(spark: SparkSession, folder: str) -> DataFrame:
-    local = exact.local_clustering(interaction_graph(spark, folder))
+    local = exact.local_clustering(stored_interaction_graph(spark, folder))
     return local.agg(F.count("coeff").alias("n_counted"), F.avg("coeff").alias("coeff"))
 
 
 def interaction_top_triangle_vertices(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col("triangles").desc(), F.col("id").asc()]
-    top = exact.local_clustering(interaction_graph(spark, folder)).orderBy(*order).limit(100)
+    top = exact.local_clustering(stored_interaction_graph(spark, folder)).orderBy(*order).limit(100)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
     return ranked.select("rank", "id", "degree", "triangles", "coeff")
 
 
 def interaction_clustering_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return exact.graph_totals(interaction_graph(spark, folder)).select(
+    return exact.graph_totals(stored_interaction_graph(spark, folder)).select(
         "n_vertices", "n_edges", "max_degree", "n_wedges", "triangles", "coeff"
     )
 
@@ -215,13 +221,13 @@ def interaction_clustering_summary(spark: SparkSession, folder: str) -> DataFram
 # Estimate against exact -----------------------------------------------------------
 
 def interaction_stacked_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    g = interaction_graph(spark, folder)
+    g = stored_interaction_graph(spark, folder)
     est = estimate.approx_clustering_profile(g, K, TAU, OMEGA, SEED, DELTA)
     return compare.stack_profiles(est, exact.exact_clustering_profile(g, TAU, OMEGA))
 
 
 def interaction_profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    g = interaction_graph(spark, folder)
+    g = stored_interaction_graph(spark, folder)
     est = estimate.approx_clustering_profile(g, K, TAU, OMEGA, SEED, DELTA)
     return compare.check_coverage(est, exact.exact_clustering_profile(g, TAU, OMEGA))
 
@@ -242,7 +248,7 @@ def approximation_bound(est: DataFrame, bins: DataFrame, k: int, delta: float =
 
 def interaction_triangle_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled estimate against the exact triangle count, with its error bound."""
-    return triangle_comparison(interaction_graph(spark, folder), K)
+    return triangle_comparison(stored_interaction_graph(spark, folder), K)
 
 
 def triangle_comparison(g: DataFrame, k: int) -> DataFrame:
@@ -252,11 +258,10 @@ def triangle_comparison(g: DataFrame, k: int) -> DataFrame:
     glob = estimate.global_from_estimates(est, bins).select("n_wedges", (F.col("weighted") / 3.0).alias("estimate"))
     bound = approximation_bound(est, bins, k)
     tri = exact.triangles(g, deg).agg(F.count(F.lit(1)).alias("triangles_exact"))
-    samples = est.agg(F.coalesce(F.sum("n_samples"), F.lit(0).cast("long")).alias("n_samples"))
-    one = _fold_one_row([glob, bound, tri, samples])
+    one = _fold_one_row([glob, bound, tri])
     diff = F.abs(F.col("estimate") - F.col("triangles_exact"))
     return one.select(
-        "n_wedges", "triangles_exact", "estimate", "bound", "n_samples",
+        "n_wedges", "triangles_exact", "estimate", "bound",
         F.when(F.col("triangles_exact") > 0, diff / F.col("triangles_exact")).alias("rel_error"),
         (diff <= F.col("bound")).alias("within"),
     )
@@ -298,7 +303,7 @@ def export_interaction_profiles(spark: SparkSession, folder: str, out: str | Non
     from triadic.sources.profiles import estimate_profile_lines, exact_profile_lines, parse_profile_lines, write_profile_lines
 
     target = out or fresh_work_dir(spark, "profiles")
-    g = interaction_graph(spark, folder)
+    g = stored_interaction_graph(spark, folder)
     est = estimate.approx_clustering_profile(g, K, TAU, OMEGA, SEED, DELTA)
     exa = exact.exact_clustering_profile(g, TAU, OMEGA)
     write_profile_lines(estimate_profile_lines(est), f"{target}/estimate.csv")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triadic.operators import edges, estimate, exact
 from triadic.plans import K, OMEGA, SEED, TAU
-from triadic.session import fresh_work_dir
+from triadic.session import fresh_work_dir, materialize
 from triadic.sources import edge_lists
 from triadic.sources.profiles import EXACT_HEADER
 from triadic.sources.tables import read_table
@@ -58,7 +58,7 @@ def uploaded_graphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     accepted = outcomes.where(F.col("status") == "loaded").select("file_id")
     raw = edge_lists.accepted_edges(parsed, outcomes)
     deduped = edges.drop_reciprocal_edges(raw, by=BY)
-    return edges.simplify(deduped, by=BY), accepted
+    return materialize(edges.simplify(deduped, by=BY)), accepted
 
 
 def uploaded_file_triangle_estimates(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins from
 # measured sizes and splits skewed join partitions (hub vertices), and all
@@ -37,9 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root)
+        return (sc.getCheckpointDir() or root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="triadic-checkpoints-")
@@ -50,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/triadic/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the checkpoint folder and returns it with its lineage cut.
+
+    Used for inputs that feed several branches of one plan (a simple graph
+    feeds degrees, bins, samples and the closure lookup): each branch then
+    reads the stored rows instead of repeating the upstream shuffles, and a
+    lost executor re-reads them instead of recomputing from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
