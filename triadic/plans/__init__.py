@@ -28,6 +28,3 @@ def reference_sql(name: str) -> str:
     """
     return (_SQL_DIR / f"{name}.sql").read_text()
 
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
