@@ -141,14 +141,14 @@ def neighbor_positions(adj: DataFrame, centers: DataFrame, by: Sequence[str]) ->
     rows = rows.withColumn("_n_buckets", n_buckets).withColumn(
         "_bucket", F.expr(f"_h DIV (({UNIT_HASH_SCALE}L + _n_buckets - 1) DIV _n_buckets)")
     ).drop("_n_buckets")
-    within = Window.partitionBy(*keys, "_bucket")
-    rows = rows.withColumn("_local", F.row_number().over(within.orderBy("_h", "neighbor")) - 1).withColumn(
-        "_size", F.count(F.lit(1)).over(within)
-    )
-    sizes = rows.select(*keys, "_bucket", "_size").distinct()
+    # Bucket sizes come from a partial aggregation (map-side combined), and the
+    # running offsets from a window over the small (center, bucket) table.
+    sizes = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0).cast("long"))).drop("_size")
-    return rows.join(offsets, [*keys, "_bucket"]).select(
+    offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0).cast("long")).alias("_offset"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_h", "neighbor")
+    ranked = rows.withColumn("_local", F.row_number().over(within) - 1)
+    return ranked.join(offsets, [*keys, "_bucket"]).select(
         *keys, (F.col("_local") + F.col("_offset")).cast("long").alias("pos"), "neighbor", "neighbor_degree"
     )
 
@@ -196,9 +196,14 @@ def draw_wedges(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, ome
     positions = neighbor_positions(adj, centers, by)
     picks = wedge_picks(centers, by)
     keys = [*by, "seed", "id"]
-    a = positions.select(*keys, F.col("pos").alias("pos_a"), F.col("neighbor").alias("va"), F.col("neighbor_degree").alias("da"))
-    b = positions.select(*keys, F.col("pos").alias("pos_b"), F.col("neighbor").alias("vb"), F.col("neighbor_degree").alias("db"))
-    w = picks.join(a, [*keys, "pos_a"]).join(b, [*keys, "pos_b"])
+    # Both lookups join the same positions table on the same columns, so the
+    # second one reuses the first one's shuffle of the positions.
+    w = picks.withColumnRenamed("pos_a", "pos").join(positions, [*keys, "pos"]).select(
+        *keys, "degree", "pos_b", F.col("neighbor").alias("va"), F.col("neighbor_degree").alias("da")
+    )
+    w = w.withColumnRenamed("pos_b", "pos").join(positions, [*keys, "pos"]).select(
+        *keys, "degree", "va", "da", F.col("neighbor").alias("vb"), F.col("neighbor_degree").alias("db")
+    )
     a_first = F.col("va") < F.col("vb")
     return w.select(
         *by, "seed",
