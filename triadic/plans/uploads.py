@@ -22,8 +22,11 @@ BY = ("file_id",)
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line parsed once and stored: the outcome count, the accepted edges and the
+    reciprocal-pair cleaning all read this staging table instead of re-parsing the text."""
     lines = read_table(spark, folder, "edge_lines").dropDuplicates(["file_id", "line_no"])
-    return edge_lists.parse_edge_lines(lines)
+    parsed = edge_lists.parse_edge_lines(lines).select("file_id", "line_no", "blank", "good", "src", "dst")
+    return materialize(parsed)
 
 
 def uploaded_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
