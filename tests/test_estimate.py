@@ -124,3 +124,16 @@ def test_coverage_and_stacking(spark):
     st = triadic.stack_profiles(est, exa).collect()
     assert {r.kind for r in st} == {"estimate", "exact"}
     assert all(r.error == 0.0 for r in st if r.kind == "exact")
+
+
+def test_list_and_join_paths_draw_the_same_wedges(spark, monkeypatch):
+    g = hub_graph()
+    cols = ["center", "v1", "v2", "center_degree", "v1_degree", "v2_degree"]
+    monkeypatch.setattr(sampling, "LIST_DEGREE_LIMIT", 1 << 20)
+    listed = sorted(sampling.sample_wedges(df(spark, g), k=40, tau=5).select(cols).collect())
+    monkeypatch.setattr(sampling, "LIST_DEGREE_LIMIT", 0)
+    joined = sorted(sampling.sample_wedges(df(spark, g), k=40, tau=5).select(cols).collect())
+    monkeypatch.setattr(sampling, "LIST_DEGREE_LIMIT", 10)
+    mixed = sorted(sampling.sample_wedges(df(spark, g), k=40, tau=5).select(cols).collect())
+    assert listed == joined == mixed
+    assert len(listed) > 0

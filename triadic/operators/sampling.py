@@ -36,6 +36,9 @@ from triadic.operators.degree import degrees
 
 # Sample slots expanded per row once a quota has been spread over tasks.
 SLOT_CHUNK = 4096
+# Centers with at most this many neighbours gather them into one list row
+# (a bounded size: 4096 entries of three longs); larger ones use joins.
+LIST_DEGREE_LIMIT = 4096
 
 
 def _seed_column(seeds: int | Sequence[int]) -> Column:
@@ -153,22 +156,24 @@ def neighbor_positions(adj: DataFrame, centers: DataFrame, by: Sequence[str]) ->
     )
 
 
-def wedge_picks(centers: DataFrame, by: Sequence[str], fan_out: int | None = None) -> DataFrame:
-    """One row per sample slot: the neighbour positions ``(pos_a, pos_b)`` of its pair.
+def _slot_pairs(centers: DataFrame, by: Sequence[str], carry: Sequence[str] = (), fan_out: int | None = None) -> DataFrame:
+    """One row per sample slot of each center: neighbour positions ``(pos_a, pos_b)`` of its pair.
 
-    Quotas are cut into chunks of at most ``SLOT_CHUNK`` slots and the chunks
-    are spread over ``fan_out`` tasks before they are expanded, so a center
-    with a large quota, or a table of centers that adaptive execution packed
-    into one small partition, still expands in parallel.
+    ``centers`` needs ``seed, id, degree, wedges, n_samples``; ``carry`` columns
+    ride along.  Quotas are cut into chunks of at most ``SLOT_CHUNK`` slots and
+    the chunks are spread over ``fan_out`` tasks before they are expanded, so a
+    center with a large quota, or a table of centers that adaptive execution
+    packed into one small partition, still expands in parallel.
     """
     spark = centers.sparkSession
     tasks = fan_out or spark.sparkContext.defaultParallelism
+    cols = [*by, "seed", "id", "degree", "wedges", "n_samples", *carry]
     chunks = centers.where(F.col("n_samples") >= 1).select(
-        *by, "seed", "id", "degree", "wedges", "n_samples",
+        *cols,
         F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(n_samples - 1) DIV {SLOT_CHUNK}L"))).alias("_chunk"),
     ).repartition(tasks, *by, "seed", "id", "_chunk")
     slots = chunks.select(
-        *by, "seed", "id", "degree", "wedges", "n_samples",
+        *cols,
         F.explode(F.sequence(F.col("_chunk") * SLOT_CHUNK,
                              F.least(F.col("n_samples"), (F.col("_chunk") + 1) * SLOT_CHUNK) - 1)).alias("slot"),
     )
@@ -185,17 +190,32 @@ def wedge_picks(centers: DataFrame, by: Sequence[str], fan_out: int | None = Non
     slots = slots.withColumn("_m", pick)
     pos_a = F.pmod(F.col("_m"), F.col("degree"))
     pos_b = F.pmod(pos_a + F.lit(1) + F.expr("_m DIV degree"), F.col("degree"))
-    return slots.select(*by, "seed", "id", "degree", pos_a.alias("pos_a"), pos_b.alias("pos_b"))
+    return slots.select(*by, "seed", "id", "degree", *carry, pos_a.alias("pos_a"), pos_b.alias("pos_b"))
 
 
-def draw_wedges(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, omega: float,
-                seeds: int | Sequence[int], by: Sequence[str]) -> DataFrame:
-    """Sampled wedges ``(seed, center, v1, v2, center_degree, v1_degree, v2_degree)``, ``v1 < v2``."""
-    centers = centers_with_quota(degree_table, k, tau, omega, seeds, by)
-    adj = adjacency(edge_triplets(edges, degree_table, tau, omega, by), by)
+def wedge_picks(centers: DataFrame, by: Sequence[str], fan_out: int | None = None) -> DataFrame:
+    """One row per sample slot: the neighbour positions ``(pos_a, pos_b)`` of its pair."""
+    return _slot_pairs(centers, by, (), fan_out)
+
+
+def _ordered_wedges(w: DataFrame, by: Sequence[str]) -> DataFrame:
+    a_first = F.col("va") < F.col("vb")
+    return w.select(
+        *by, "seed",
+        F.col("id").alias("center"),
+        F.when(a_first, F.col("va")).otherwise(F.col("vb")).alias("v1"),
+        F.when(a_first, F.col("vb")).otherwise(F.col("va")).alias("v2"),
+        F.col("degree").alias("center_degree"),
+        F.when(a_first, F.col("da")).otherwise(F.col("db")).alias("v1_degree"),
+        F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("v2_degree"),
+    )
+
+
+def _wedges_by_lookup(adj: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Wedges of any centers through two equi-join lookups into the ranked neighbour table."""
+    keys = [*by, "seed", "id"]
     positions = neighbor_positions(adj, centers, by)
     picks = wedge_picks(centers, by)
-    keys = [*by, "seed", "id"]
     # Both lookups join the same positions table on the same columns, so the
     # second one reuses the first one's shuffle of the positions.
     w = picks.withColumnRenamed("pos_a", "pos").join(positions, [*keys, "pos"]).select(
@@ -204,16 +224,47 @@ def draw_wedges(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, ome
     w = w.withColumnRenamed("pos_b", "pos").join(positions, [*keys, "pos"]).select(
         *keys, "degree", "va", "da", F.col("neighbor").alias("vb"), F.col("neighbor_degree").alias("db")
     )
-    a_first = F.col("va") < F.col("vb")
-    return w.select(
-        *by, "seed",
-        F.col("id").alias("center"),
-        F.when(a_first, F.col("va")).otherwise(F.col("vb")).alias("v1"),
-        F.when(a_first, F.col("vb")).otherwise(F.col("va")).alias("v2"),
-        F.col("degree").alias("center_degree"),
-        F.when(a_first, F.col("da")).otherwise(F.col("db")).alias("v1_degree"),
-        F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("v2_degree"),
+    return _ordered_wedges(w, by)
+
+
+def _wedges_from_lists(adj: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Wedges of centers of degree at most ``LIST_DEGREE_LIMIT``, read from one neighbour list each.
+
+    Each center's neighbours are gathered into a list sorted by
+    ``(unit_hash(seed, 'nbr', id, neighbor), neighbor)``, the same order that
+    ``neighbor_positions`` ranks, so list element ``pos + 1`` is the neighbour
+    at position ``pos`` and both pair lookups become array reads.
+    """
+    keys = [*by, "seed", "id"]
+    sampled = centers.where(F.col("n_samples") >= 1).select(*keys, "wedges", "n_samples")
+    rows = adj.join(sampled, [*by, "id"]).select(
+        *keys, "degree", "wedges", "n_samples",
+        F.struct(unit_hash(F.col("seed"), "nbr", F.col("id"), F.col("neighbor")).alias("h"),
+                 F.col("neighbor").alias("v"), F.col("neighbor_degree").alias("d")).alias("_nbr"),
     )
+    lists = rows.groupBy(*keys, "degree", "wedges", "n_samples").agg(F.sort_array(F.collect_list("_nbr")).alias("_nbrs"))
+    slots = _slot_pairs(lists, by, ["_nbrs"])
+    a = F.element_at(F.col("_nbrs"), (F.col("pos_a") + 1).cast("int"))
+    b = F.element_at(F.col("_nbrs"), (F.col("pos_b") + 1).cast("int"))
+    w = slots.select(*keys, "degree", a["v"].alias("va"), a["d"].alias("da"), b["v"].alias("vb"), b["d"].alias("db"))
+    return _ordered_wedges(w, by)
+
+
+def draw_wedges(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, omega: float,
+                seeds: int | Sequence[int], by: Sequence[str]) -> DataFrame:
+    """Sampled wedges ``(seed, center, v1, v2, center_degree, v1_degree, v2_degree)``, ``v1 < v2``.
+
+    Centers up to ``LIST_DEGREE_LIMIT`` neighbours read their pairs from one
+    bounded neighbour list; hubs above it use the join path, which never holds
+    a hub's neighbours in one row or one window partition.  Both paths pick
+    the same pairs.
+    """
+    centers = centers_with_quota(degree_table, k, tau, omega, seeds, by)
+    adj = adjacency(edge_triplets(edges, degree_table, tau, omega, by), by)
+    small = F.col("degree") <= LIST_DEGREE_LIMIT
+    listed = _wedges_from_lists(adj.where(small), centers.where(small), by)
+    looked_up = _wedges_by_lookup(adj.where(~small), centers.where(~small), by)
+    return listed.unionByName(looked_up)
 
 
 def mark_closed(wedges: DataFrame, edges: DataFrame, tau: int, omega: float, by: Sequence[str]) -> DataFrame:
