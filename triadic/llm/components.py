@@ -1,0 +1,46 @@
+"""Connected components of a graph of links between documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from triadic.llm.common import stored
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
+def _to_smallest(edges: DataFrame, keep: str) -> DataFrame:
+    """Links every ``b`` that ``keep`` selects to the smallest id around its ``a``.
+
+    The smallest ids come from a partial aggregation and meet the links in a
+    plain join, so the neighbours of a hub are never gathered.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    return edges.join(least, "a").where(keep).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges`` (``a, b``); the component is its smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours, then its smaller ones, to the smallest id it knows.  Each round
+    is written to the shared folder, and the number of rounds grows with the
+    logarithm of the graph's diameter.
+    """
+    current, before = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                             "links"), None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = state
+        large = _to_smallest(_both_ways(current), "b > a").where("a <> b").distinct()
+        # Here a > b holds throughout, so each node sees its smaller neighbours.
+        nearest = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(nearest, "a").select(F.inline(F.array(
+            F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        current = stored(small.where("a <> b").distinct(), "links")
