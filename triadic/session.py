@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         sc.setCheckpointDir(root)
         return (sc.getCheckpointDir() or root).rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="triadic-checkpoints-")
     sc.setCheckpointDir(root)
