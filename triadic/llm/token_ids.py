@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words and pieces of words remembered by each Python process.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 # Lower-case letters of the Latin-1 block, and words made only of them, their
 # capitals and printable ASCII characters.
