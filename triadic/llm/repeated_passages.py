@@ -113,7 +113,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = stored(docs.mapInPandas(find_runs, "row long, anchor long, content long, start long, length long, at long")
                   .select("row", "anchor", "content", F.col("start").cast("int"), F.col("length").cast("short"), F.col("at").cast("short")),
                   "window-runs")
-    again = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join can split an anchor that many runs share.
+    again = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     runs = stored(runs.join(again, "anchor", "left_semi"), "repeated-anchors")
     entries = stored(runs.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min_by("start", "row").alias("start"),
