@@ -59,15 +59,15 @@ def test_quota_never_exceeds_a_vertex_wedges_and_fills_the_bin(spark):
 
 def test_samples_do_not_depend_on_partitioning_or_row_order(spark):
     g = hub_graph()
-    a = sampling.close_wedges(df(spark, g), k=30, tau=5, seed=5)
-    b = sampling.close_wedges(df(spark, g).repartition(9).orderBy(F.rand(3)), k=30, tau=5, seed=5)
+    mixed = df(spark, g).repartition(9).orderBy(F.rand(3))
+    a, b = (sampling.close_wedges(sampling.sample_wedges(x, k=30, tau=5, seed=5), x, tau=5) for x in (df(spark, g), mixed))
     cols = ["center", "v1", "v2", "bin", "closed"]
     assert sorted(a.select(cols).collect()) == sorted(b.select(cols).collect())
 
 
 def test_closed_flag_matches_adjacency(spark):
     g = hub_graph()
-    for r in sampling.close_wedges(df(spark, g), k=60, tau=5).collect():
+    for r in sampling.close_wedges(sampling.sample_wedges(df(spark, g), k=60, tau=5), df(spark, g), tau=5).collect():
         assert r.closed == ((r.v1, r.v2) in g)
 
 
@@ -126,14 +126,44 @@ def test_coverage_and_stacking(spark):
     assert all(r.error == 0.0 for r in st if r.kind == "exact")
 
 
-def test_list_and_join_paths_draw_the_same_wedges(spark, monkeypatch):
-    g = hub_graph()
-    cols = ["center", "v1", "v2", "center_degree", "v1_degree", "v2_degree"]
-    monkeypatch.setattr(sampling, "LIST_DEGREE_LIMIT", 1 << 20)
-    listed = sorted(sampling.sample_wedges(df(spark, g), k=40, tau=5).select(cols).collect())
-    monkeypatch.setattr(sampling, "LIST_DEGREE_LIMIT", 0)
-    joined = sorted(sampling.sample_wedges(df(spark, g), k=40, tau=5).select(cols).collect())
-    monkeypatch.setattr(sampling, "LIST_DEGREE_LIMIT", 10)
-    mixed = sorted(sampling.sample_wedges(df(spark, g), k=40, tau=5).select(cols).collect())
-    assert listed == joined == mixed
-    assert len(listed) > 0
+def test_a_hub_is_ranked_by_many_tasks(spark):
+    """A star of 50,000 leaves: its neighbours are dealt out by bucket and get every position once."""
+    star = spark.range(1, 50_001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    centers = sampling.sample_centers(star)
+    ranked = sampling.rank_neighbors(star, centers.withColumn("seed", F.lit(1).cast("long")))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.index("hashpartitioning(", plan.index("row_number()"))
+    assert "_bucket" in plan[dealt:plan.index("\n", dealt)]
+    got = ranked.select("pos", "neighbor", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.pos for r in got) == list(range(50_000)) and len({r.neighbor for r in got}) == 50_000
+    assert len(sampling.sample_wedges(star).collect()) == 10_000
+
+
+def test_quotas_of_huge_bins_round_up_as_often_as_they_should(spark):
+    """Three vertices of degree 200 million share 10,000 samples: 3333 each, and 3334 in a third of the draws."""
+    table = spark.createDataFrame([(i, 200_000_000) for i in range(3)], "id long, degree long")
+    got = [r.n_samples for r in sampling.centers_with_quota(table, 10000, 1000, 2, list(range(300)), ()).collect()]
+    assert set(got) == {3333, 3334}
+    assert abs(got.count(3334) / len(got) - 1 / 3) < 0.07
+
+
+def test_steps_take_each_others_results(spark):
+    """Made-up wedges of a small graph go through closing, tallying and estimating."""
+    g = df(spark, {(1, 2), (2, 3), (3, 4), (2, 4), (1, 5), (6, 7), (7, 8)})
+    wedges = spark.createDataFrame([(2, 1, 3, 3, 2, 2), (2, 3, 4, 3, 2, 2), (3, 2, 4, 2, 3, 2), (7, 6, 8, 2, 1, 1)],
+                                   "center long, v1 long, v2 long, center_degree long, v1_degree long, v2_degree long")
+    tallies = estimate.tally_wedges(sampling.close_wedges(wedges, g))
+    assert {r.bin: (r.q0, r.q1, r.q2, r.q3) for r in tallies.collect()} == {2: (1, 0, 1, 0), 3: (1, 1, 0, 0)}
+    found = {r.bin: (r.coeff, r.triangles) for r in estimate.estimate_by_bin(tallies, triadic.wedges_per_bin(g)).collect()}
+    assert found == {2: (0.5, 1.0), 3: (0.5, 1.5)}
+
+
+@pytest.mark.parametrize("edges, tallies", [
+    ([(1, 2), (2, 3), (3, 4), (2, 4), (1, 5), (6, 7), (7, 8)], {2: (2, 0, 2, 0), 3: (2, 1, 0, 0)}),
+    ([(0, 1), (1, 2), (1, 3), (2, 3), (3, 5)], {2: (0, 1, 0, 0), 3: (4, 0, 2, 0)}),
+    ([(a, b) for a in range(10) for b in range(a + 1, 10)], {9: (0, 0, 0, 360)}),
+])
+def test_tallies_of_enumerated_graphs(spark, edges, tallies):
+    g = df(spark, edges)
+    found = estimate.tally_wedges(sampling.close_wedges(sampling.sample_wedges(g), g)).collect()
+    assert {r.bin: (r.q0, r.q1, r.q2, r.q3) for r in found} == tallies

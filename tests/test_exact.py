@@ -84,3 +84,10 @@ def test_no_python_udf_or_nested_loop_in_triangle_plan(spark):
     plan = exact.triangles(df(spark, SMALL))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_edge_support_counts_common_neighbours(spark):
+    g = brute.random_graph(40, 0.2, 5)
+    near = brute.adjacency(g)
+    got = {(r.src, r.dst): r.support for r in triadic.edge_triangle_support(spark.createDataFrame(sorted(g), "src long, dst long")).collect()}
+    assert got == {(a, b): len(near[a] & near[b]) for a, b in g}

@@ -2,7 +2,7 @@ import hashlib
 import struct
 
 import triadic
-from triadic.operators.labels import label_hash_collisions
+from triadic.operators.labels import label_hash_collisions, labels_sharing_ids
 
 
 def py_label_id(label):
@@ -40,6 +40,8 @@ def test_dictionary_counts_rows_once_per_label(spark):
 
 
 def test_collisions_found_when_ids_are_shared(spark):
-    # Distinct labels: only equal ids after trimming would pair up; none here.
-    df = spark.createDataFrame([("a", "b"), ("c", "d")], "src_name string, dst_name string")
-    assert label_hash_collisions(df).count() == 0
+    """Made-up ids, as no two short labels are known to collide."""
+    ided = spark.createDataFrame([(1, "b"), (1, "é"), (1, "a"), (2, "c")], "id long, label string")
+    pairs = {(r.id, r.label_a, r.label_b) for r in labels_sharing_ids(ided).collect()}
+    assert pairs == {(1, "a", "b"), (1, "a", "é"), (1, "b", "é")}
+    assert label_hash_collisions(spark.createDataFrame([("a", "b"), ("c", "d")], "src_name string, dst_name string")).count() == 0

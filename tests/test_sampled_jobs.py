@@ -1,6 +1,7 @@
 """Laws of the sampled whole-table jobs, checked against exact counts on the small tables."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,17 @@ def test_profile_equals_exact_when_every_bin_is_enumerated(spark, small_tables,
     assert set(est) == set(exa)
     for b in est:
         assert est[b] == pytest.approx(exa[b])
+
+
+def test_hub_shares_against_counting_rows(spark, small_tables):
+    log = [(r.src, r.dst) for r in interaction.links(spark, small_tables).select("src", "dst").collect()]
+    rows = Counter(v for a, b in log for v in {a, b} if v is not None)
+    got = {r.id: r for r in interaction.interaction_hub_shares(spark, small_tables).collect()}
+    assert {i: r.n_rows for i, r in got.items()} == rows
+    levels = sorted(rows.values(), reverse=True)
+    for i in [*list(rows)[:20], max(rows, key=rows.get), min(rows, key=rows.get)]:
+        assert got[i].rank == 1 + levels.index(rows[i])
+        covered = sum(any(v is not None and rows[v] >= rows[i] for v in pair) for pair in log)
+        assert got[i].top_row_share == pytest.approx(covered / len(log))
+    last = min(got.values(), key=lambda r: r.n_rows)
+    assert last.top_row_share == pytest.approx(1) and last.top_wedge_share == pytest.approx(1)

@@ -83,8 +83,8 @@ def test_generator_edge_cases(spark):
 
 def test_generator_is_deterministic_and_binomial(spark):
     req = requests(spark, [(7, 400, 0.05, 42)])
-    a = generate.erdos_renyi(req, fan_out=3)
-    b = generate.erdos_renyi(req, fan_out=11)
+    a = generate.erdos_renyi(req)
+    b = generate.erdos_renyi(req.repartition(5))
     rows = sorted((r.src, r.dst) for r in a.collect())
     assert rows == sorted((r.src, r.dst) for r in b.collect())
     assert all(s < d for s, d in rows) and len(set(rows)) == len(rows)

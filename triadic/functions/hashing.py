@@ -31,7 +31,7 @@ def unit_hash(seed: Column | int, tag: str, *keys: Column | str) -> Column:
 
 
 # Characters at or below U+0020 (controls and space) are padding around labels.
-_CONTROL_PADDING = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_CONTROL_PADDING = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 
 def trim_controls(label: Column | str) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLANK_PADDING = "^[ \\t\\r]+|[ \\t\\r]+$"
-_SIGNED_DECIMAL = "^-?[0-9]+$"
+_BLANK_PADDING = "^[ \\t\\r]+|[ \\t\\r]+\\z"
+_SIGNED_DECIMAL = "^-?[0-9]+\\z"
 
 
 def trim_blanks(text: Column | str) -> Column:

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from triadic.functions.binning import degree_bin
 from triadic.operators.degree import degrees
-from triadic.operators.sampling import _seed_column, bin_wedge_totals, draw_wedges, mark_closed
+from triadic.operators.sampling import _seed_column, bin_wedge_totals, close_wedges, draw_wedges
 
 
-def tally(checked: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
+def tally_wedges(checked: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
     """``(bin, q0, q1, q2, q3, n_samples)`` per center bin of closure-checked wedges."""
     keys = [*by, *(["seed"] if "seed" in checked.columns else [])]
     in_bin = (
@@ -44,8 +44,8 @@ def tally(checked: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[st
     )
 
 
-def estimates_from_tallies(tallies: DataFrame, bins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Joins tallies to bin wedge totals ``P`` and forms ``coeff`` and ``triangles``."""
+def estimate_by_bin(tallies: DataFrame, bins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(bin, coeff, triangles, n_samples)`` from tallies and the ``bin, n_wedges`` totals of ``wedges_per_bin``."""
     keys = [*by, *(["seed"] if "seed" in tallies.columns else [])]
     p = bins.select(*by, "bin", F.col("n_wedges").alias("_p"))
     t = tallies.join(p, [*by, "bin"])
@@ -62,7 +62,7 @@ def error_bound(n_samples: str = "n_samples", delta: float = 0.01):
     return F.sqrt(F.lit(math.log(2.0 / delta)) / (F.lit(2.0) * F.col(n_samples).cast("double")))
 
 
-def add_error(estimates: DataFrame, delta: float = 0.01) -> DataFrame:
+def with_error_bound(estimates: DataFrame, delta: float = 0.01) -> DataFrame:
     """Adds ``error``, the half-width of the bin's error bar."""
     return estimates.withColumn("error", error_bound("n_samples", delta))
 
@@ -72,8 +72,8 @@ def binned_estimates(edges: DataFrame, k: int, tau: int, omega: float, seeds: in
     """``(estimates, bins)``: per-(seed, bin) estimates and the bin wedge totals."""
     deg = degree_table if degree_table is not None else degrees(edges, by)
     bins = bin_wedge_totals(deg, tau, omega, by)
-    checked = mark_closed(draw_wedges(edges, deg, k, tau, omega, seeds, by), edges, tau, omega, by)
-    return estimates_from_tallies(tally(checked, tau, omega, by), bins, by), bins
+    checked = close_wedges(draw_wedges(edges, deg, k, tau, omega, seeds, by), edges, tau, omega, by)
+    return estimate_by_bin(tally_wedges(checked, tau, omega, by), bins, by), bins
 
 
 def global_from_estimates(estimates: DataFrame, bins: DataFrame, by: Sequence[str] = (),
@@ -104,31 +104,11 @@ def global_from_estimates(estimates: DataFrame, bins: DataFrame, by: Sequence[st
     return out.withColumn("weighted", F.coalesce("weighted", F.lit(0.0)))
 
 
-def tally_wedges(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2, seed: int = 123456,
-                 by: Sequence[str] = ()) -> DataFrame:
-    """Tallies of sampled wedges per center bin of a simple graph."""
-    deg = degrees(edges, by)
-    checked = mark_closed(draw_wedges(edges, deg, k, tau, omega, seed, by), edges, tau, omega, by)
-    return tally(checked, tau, omega, by).drop("seed")
-
-
-def estimate_by_bin(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2, seed: int = 123456,
-                    by: Sequence[str] = ()) -> DataFrame:
-    """``(bin, coeff, triangles, n_samples)`` for every bin that drew samples."""
-    est, _ = binned_estimates(edges, k, tau, omega, seed, by)
-    return est.drop("seed")
-
-
-def with_error_bound(estimates: DataFrame, delta: float = 0.01) -> DataFrame:
-    """Adds the error-bar half-width to per-bin estimates."""
-    return add_error(estimates, delta)
-
-
 def approx_clustering_profile(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2,
                               seed: int = 123456, delta: float = 0.01, by: Sequence[str] = ()) -> DataFrame:
     """The per-bin report ``(bin, coeff, triangles, n_samples, error)``, ascending by bin."""
     est, _ = binned_estimates(edges, k, tau, omega, seed, by)
-    return add_error(est.drop("seed"), delta).orderBy(*by, "bin")
+    return with_error_bound(est.drop("seed"), delta).orderBy(*by, "bin")
 
 
 def approx_global_clustering(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2,

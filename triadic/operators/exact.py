@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triadic.functions.binning import degree_bin, wedge_count
@@ -74,6 +74,17 @@ def vertex_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return local_clustering(edges, by).select(*by, "id", "triangles")
 
 
+def edge_triangle_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(src, dst, support)``: the triangles through each edge of a simple graph, zeros included."""
+    def side(x: str, y: str) -> Column:
+        return F.struct(F.least(x, y).alias("src"), F.greatest(x, y).alias("dst"))
+
+    sides = triangles(edges, None, by).select(*by, F.inline(F.array(side("a", "b"), side("a", "c"), side("b", "c"))))
+    counted = sides.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("support"))
+    return edges.select(*by, "src", "dst").join(counted, [*by, "src", "dst"], "left").select(
+        *by, "src", "dst", F.coalesce("support", F.lit(0).cast("long")).alias("support"))
+
+
 def _corner_counts(tri: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         tri.select(*by, F.explode(F.array("a", "b", "c")).alias("id"))
@@ -117,12 +128,7 @@ def graph_totals(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     With ``by=()`` the result is exactly one row, also for an empty graph.
     """
     deg = degrees(edges, by)
-    size = deg.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_vertices"),
-        F.shiftright(F.sum("degree"), 1).alias("n_edges"),
-        F.max("degree").alias("max_degree"),
-        F.sum(wedge_count("degree")).alias("n_wedges"),
-    )  # the same aggregate as graph_totals_without_triangles, sharing ``deg``
+    size = _sizes(deg, by)
     tri = triangles(edges, deg, by).groupBy(*by).agg(F.count(F.lit(1)).alias("triangles"))
     # Stack the two aggregates and fold them per graph: no join is needed, and
     # a graph without triangles (or without edges) still gets its zeros.
@@ -138,7 +144,11 @@ def graph_totals(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def graph_totals_without_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per graph: ``n_vertices, n_edges, max_degree, n_wedges`` from the degree table alone."""
-    return degrees(edges, by).groupBy(*by).agg(
+    return _sizes(degrees(edges, by), by)
+
+
+def _sizes(degree_table: DataFrame, by: Sequence[str]) -> DataFrame:
+    return degree_table.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.shiftright(F.sum("degree"), 1).alias("n_edges"),
         F.max("degree").alias("max_degree"),

@@ -30,15 +30,19 @@ def named_vertex_dictionary(df: DataFrame, src: str = "src_name", dst: str = "ds
 
 
 def label_hash_collisions(df: DataFrame, src: str = "src_name", dst: str = "dst_name") -> DataFrame:
-    """``(id, label_a, label_b)`` for distinct labels sharing an id, ``label_a < label_b`` in UTF-8 byte order.
-
-    Every distinct label is scanned.  Only ids held by two or more labels
-    reach the pairing join, and ids shared by several labels are as rare as
-    64-bit collisions, so the join's input stays tiny.
-    """
+    """``(id, label_a, label_b)`` for distinct labels of the edges that share an id."""
     trimmed = df.select(trim_controls(src).alias("a"), trim_controls(dst).alias("b"))
     labels = trimmed.select(F.explode(F.array_compact(F.array("a", "b"))).alias("label")).distinct()
-    ided = labels.select(label_id("label").alias("id"), "label")
+    return labels_sharing_ids(labels.select(label_id("label").alias("id"), "label"))
+
+
+def labels_sharing_ids(ided: DataFrame) -> DataFrame:
+    """Pairs of distinct labels with one id in ``(id, label)``, ``label_a < label_b`` in UTF-8 byte order.
+
+    Only ids held by two or more labels reach the pairing join, and ids shared
+    by several labels are as rare as 64-bit collisions, so the join's input
+    stays tiny.
+    """
     shared = ided.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("id")
     hit = ided.join(shared, "id", "left_semi")
     left = hit.select("id", F.col("label").alias("label_a"))

@@ -36,9 +36,8 @@ from triadic.operators.degree import degrees
 
 # Sample slots expanded per row once a quota has been spread over tasks.
 SLOT_CHUNK = 4096
-# Centers with at most this many neighbours gather them into one list row
-# (a bounded size: 4096 entries of three longs); larger ones use joins.
-LIST_DEGREE_LIMIT = 4096
+# Neighbours of one center that are ranked together.
+BUCKET_NEIGHBORS = 4096
 
 
 def _seed_column(seeds: int | Sequence[int]) -> Column:
@@ -90,16 +89,16 @@ def centers_with_quota(degree_table: DataFrame, k: int, tau: int, omega: float,
     c = c.withColumn("_draw", unit_hash(F.col("seed"), "round", F.col("id")))
     # q = floor(w*k/P) plus one with probability frac(w*k/P), capped at w.
     # w*k is exact in 64 bits while w <= LONG_MAX/k; beyond that (degrees
-    # near 4*10^7 at k = 10^4) it is formed in decimal(38,0).
+    # near 4*10^7 at k = 10^4) it is formed in decimal(38,0).  The uniform draw
+    # is compared with the fraction itself, so bins of any size round alike.
     safe = (2**63 - 1) // (int(k) + 1)
     wk_long = f"(wedges * {int(k)}L)"
     wk_dec = f"(CAST(wedges AS DECIMAL(38,0)) * {int(k)})"
+    below = f"_draw / {float(UNIT_HASH_SCALE)}D < CAST({{}} % bin_wedges AS DOUBLE) / bin_wedges"
     quota = F.expr(
         f"""CASE WHEN degree < 2 THEN 0L
-             WHEN wedges <= {safe}L THEN least(wedges, {wk_long} DIV bin_wedges
-                  + CASE WHEN pmod(_draw, bin_wedges) < {wk_long} % bin_wedges THEN 1L ELSE 0L END)
-             ELSE least(wedges, CAST({wk_dec} DIV bin_wedges AS BIGINT)
-                  + CASE WHEN pmod(_draw, bin_wedges) < CAST({wk_dec} % bin_wedges AS BIGINT) THEN 1L ELSE 0L END)
+             WHEN wedges <= {safe}L THEN least(wedges, {wk_long} DIV bin_wedges + IF({below.format(wk_long)}, 1L, 0L))
+             ELSE least(wedges, CAST({wk_dec} DIV bin_wedges AS BIGINT) + IF({below.format(wk_dec)}, 1L, 0L))
              END"""
     )
     return c.withColumn("n_samples", quota).drop("_draw")
@@ -112,66 +111,47 @@ def sample_centers(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: flo
     return c.select(*by, "id", "degree", "bin", "bin_wedges", "n_samples", (F.col("n_samples") >= 1).alias("sampled"))
 
 
-def adjacency(triplets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(id, neighbor, degree, neighbor_degree)``: each triplet in both directions."""
-    return triplets.select(
-        *by,
-        F.inline(
-            F.array(
-                F.struct(F.col("src").alias("id"), F.col("dst").alias("neighbor"),
-                         F.col("src_degree").alias("degree"), F.col("dst_degree").alias("neighbor_degree")),
-                F.struct(F.col("dst").alias("id"), F.col("src").alias("neighbor"),
-                         F.col("dst_degree").alias("degree"), F.col("src_degree").alias("neighbor_degree")),
-            )
-        ),
-    )
-
-
-def neighbor_positions(adj: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Neighbours of sampled centers with a seeded random position ``pos`` in ``0..d-1``.
+def rank_neighbors(edges: DataFrame, centers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(seed, id, pos, neighbor)``: the neighbours of sampled centers at seeded random positions ``0..d-1``.
 
-    The order is by ``(unit_hash(seed, 'nbr', id, neighbor), neighbor)``.  To
-    rank a hub's neighbours without sorting them all in one task, each center's
-    hash range is cut into ``ceil(sqrt(d))`` buckets: rows are ranked within
-    ``(center, bucket)`` and shifted by the sizes of the center's earlier
-    buckets.  No window partition holds more than about ``sqrt(d)`` rows.
+    ``centers`` needs ``seed, id, degree, n_samples``.  Edges that touch no
+    sampled center are dropped first.  The order is by ``(unit_hash(seed,
+    'nbr', id, neighbor), neighbor)``.  Each center's hash range is cut into
+    buckets of about ``BUCKET_NEIGHBORS`` rows (one for a small center); the
+    rows are dealt out by center and bucket, ranked there, and shifted by the
+    sizes of the center's earlier buckets.  So a hub is ranked by many tasks.
     """
     keys = [*by, "seed", "id"]
-    sampled = centers.where(F.col("n_samples") >= 1).select(*by, "seed", "id")
-    rows = adj.join(sampled, [*by, "id"]).withColumn("_h", unit_hash(F.col("seed"), "nbr", F.col("id"), F.col("neighbor")))
-    n_buckets = F.ceil(F.sqrt(F.col("degree").cast("double"))).cast("long")
-    # Bucket width ceil(2^52 / n_buckets); integer division keeps the hash order.
-    rows = rows.withColumn("_n_buckets", n_buckets).withColumn(
-        "_bucket", F.expr(f"_h DIV (({UNIT_HASH_SCALE}L + _n_buckets - 1) DIV _n_buckets)")
-    ).drop("_n_buckets")
-    # Bucket sizes come from a partial aggregation (map-side combined), and the
-    # running offsets from a window over the small (center, bucket) table.
+    sampled = centers.where(F.col("n_samples") >= 1).select(*keys, "degree")
+    ends = edges.select(*by, F.inline(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("neighbor")),
+                                              F.struct(F.col("dst").alias("id"), F.col("src").alias("neighbor")))))
+    rows = ends.join(sampled, [*by, "id"]).withColumn("_h", unit_hash(F.col("seed"), "nbr", F.col("id"), F.col("neighbor")))
+    # Bucket width ceil(2^52 / buckets); integer division keeps the hash order.
+    buckets = f"((degree + {BUCKET_NEIGHBORS - 1}L) DIV {BUCKET_NEIGHBORS}L)"
+    width = f"(({UNIT_HASH_SCALE}L + {buckets} - 1) DIV {buckets})"
+    rows = rows.select(*keys, "neighbor", "_h", F.expr(f"_h DIV {width}").alias("_bucket")).repartition(*keys, "_bucket")
     sizes = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0).cast("long")).alias("_offset"))
     within = Window.partitionBy(*keys, "_bucket").orderBy("_h", "neighbor")
     ranked = rows.withColumn("_local", F.row_number().over(within) - 1)
     return ranked.join(offsets, [*keys, "_bucket"]).select(
-        *keys, (F.col("_local") + F.col("_offset")).cast("long").alias("pos"), "neighbor", "neighbor_degree"
-    )
+        *keys, (F.col("_local") + F.col("_offset")).cast("long").alias("pos"), "neighbor")
 
 
-def _slot_pairs(centers: DataFrame, by: Sequence[str], carry: Sequence[str] = (), fan_out: int | None = None) -> DataFrame:
+def wedge_picks(centers: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per sample slot of each center: neighbour positions ``(pos_a, pos_b)`` of its pair.
 
-    ``centers`` needs ``seed, id, degree, wedges, n_samples``; ``carry`` columns
-    ride along.  Quotas are cut into chunks of at most ``SLOT_CHUNK`` slots and
-    the chunks are spread over ``fan_out`` tasks before they are expanded, so a
-    center with a large quota, or a table of centers that adaptive execution
-    packed into one small partition, still expands in parallel.
+    ``centers`` needs ``seed, id, degree, wedges, n_samples``.  Quotas are cut
+    into chunks of at most ``SLOT_CHUNK`` slots, and the chunks are dealt out
+    before they are expanded, so a center with a large quota expands in
+    parallel.
     """
-    spark = centers.sparkSession
-    tasks = fan_out or spark.sparkContext.defaultParallelism
-    cols = [*by, "seed", "id", "degree", "wedges", "n_samples", *carry]
+    cols = [*by, "seed", "id", "degree", "wedges", "n_samples"]
     chunks = centers.where(F.col("n_samples") >= 1).select(
         *cols,
         F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(n_samples - 1) DIV {SLOT_CHUNK}L"))).alias("_chunk"),
-    ).repartition(tasks, *by, "seed", "id", "_chunk")
+    ).repartition(*by, "seed", "id", "_chunk")
     slots = chunks.select(
         *cols,
         F.explode(F.sequence(F.col("_chunk") * SLOT_CHUNK,
@@ -190,100 +170,38 @@ def _slot_pairs(centers: DataFrame, by: Sequence[str], carry: Sequence[str] = ()
     slots = slots.withColumn("_m", pick)
     pos_a = F.pmod(F.col("_m"), F.col("degree"))
     pos_b = F.pmod(pos_a + F.lit(1) + F.expr("_m DIV degree"), F.col("degree"))
-    return slots.select(*by, "seed", "id", "degree", *carry, pos_a.alias("pos_a"), pos_b.alias("pos_b"))
-
-
-def wedge_picks(centers: DataFrame, by: Sequence[str], fan_out: int | None = None) -> DataFrame:
-    """One row per sample slot: the neighbour positions ``(pos_a, pos_b)`` of its pair."""
-    return _slot_pairs(centers, by, (), fan_out)
-
-
-def _ordered_wedges(w: DataFrame, by: Sequence[str]) -> DataFrame:
-    a_first = F.col("va") < F.col("vb")
-    return w.select(
-        *by, "seed",
-        F.col("id").alias("center"),
-        F.when(a_first, F.col("va")).otherwise(F.col("vb")).alias("v1"),
-        F.when(a_first, F.col("vb")).otherwise(F.col("va")).alias("v2"),
-        F.col("degree").alias("center_degree"),
-        F.when(a_first, F.col("da")).otherwise(F.col("db")).alias("v1_degree"),
-        F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("v2_degree"),
-    )
-
-
-def _wedges_by_lookup(adj: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Wedges of any centers through two equi-join lookups into the ranked neighbour table."""
-    keys = [*by, "seed", "id"]
-    positions = neighbor_positions(adj, centers, by)
-    picks = wedge_picks(centers, by)
-    # Both lookups join the same positions table on the same columns, so the
-    # second one reuses the first one's shuffle of the positions.
-    w = picks.withColumnRenamed("pos_a", "pos").join(positions, [*keys, "pos"]).select(
-        *keys, "degree", "pos_b", F.col("neighbor").alias("va"), F.col("neighbor_degree").alias("da")
-    )
-    w = w.withColumnRenamed("pos_b", "pos").join(positions, [*keys, "pos"]).select(
-        *keys, "degree", "va", "da", F.col("neighbor").alias("vb"), F.col("neighbor_degree").alias("db")
-    )
-    return _ordered_wedges(w, by)
-
-
-def _wedges_from_lists(adj: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Wedges of centers of degree at most ``LIST_DEGREE_LIMIT``, read from one neighbour list each.
-
-    Each center's neighbours are gathered into a list sorted by
-    ``(unit_hash(seed, 'nbr', id, neighbor), neighbor)``, the same order that
-    ``neighbor_positions`` ranks, so list element ``pos + 1`` is the neighbour
-    at position ``pos`` and both pair lookups become array reads.
-    """
-    keys = [*by, "seed", "id"]
-    sampled = centers.where(F.col("n_samples") >= 1).select(*keys, "wedges", "n_samples")
-    rows = adj.join(sampled, [*by, "id"]).select(
-        *keys, "degree", "wedges", "n_samples",
-        F.struct(unit_hash(F.col("seed"), "nbr", F.col("id"), F.col("neighbor")).alias("h"),
-                 F.col("neighbor").alias("v"), F.col("neighbor_degree").alias("d")).alias("_nbr"),
-    )
-    lists = rows.groupBy(*keys, "degree", "wedges", "n_samples").agg(F.sort_array(F.collect_list("_nbr")).alias("_nbrs"))
-    slots = _slot_pairs(lists, by, ["_nbrs"])
-    a = F.element_at(F.col("_nbrs"), (F.col("pos_a") + 1).cast("int"))
-    b = F.element_at(F.col("_nbrs"), (F.col("pos_b") + 1).cast("int"))
-    w = slots.select(*keys, "degree", a["v"].alias("va"), a["d"].alias("da"), b["v"].alias("vb"), b["d"].alias("db"))
-    return _ordered_wedges(w, by)
+    return slots.select(*by, "seed", "id", "degree", pos_a.alias("pos_a"), pos_b.alias("pos_b"))
 
 
 def draw_wedges(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, omega: float,
                 seeds: int | Sequence[int], by: Sequence[str]) -> DataFrame:
     """Sampled wedges ``(seed, center, v1, v2, center_degree, v1_degree, v2_degree)``, ``v1 < v2``.
 
-    Centers up to ``LIST_DEGREE_LIMIT`` neighbours read their pairs from one
-    bounded neighbour list; hubs above it use the join path, which never holds
-    a hub's neighbours in one row or one window partition.  Both paths pick
-    the same pairs.
+    Both lookups of a pair read the same ranked neighbours on the same columns,
+    so the second one reuses the first one's shuffle.  Degrees are looked up
+    last, for drawn end points only.
     """
+    keys = [*by, "seed", "id"]
     centers = centers_with_quota(degree_table, k, tau, omega, seeds, by)
-    adj = adjacency(edge_triplets(edges, degree_table, tau, omega, by), by)
-    small = F.col("degree") <= LIST_DEGREE_LIMIT
-    listed = _wedges_from_lists(adj.where(small), centers.where(small), by)
-    looked_up = _wedges_by_lookup(adj.where(~small), centers.where(~small), by)
-    return listed.unionByName(looked_up)
+    positions = rank_neighbors(edges, centers, by)
+    w = wedge_picks(centers, by).withColumnRenamed("pos_a", "pos").join(positions, [*keys, "pos"]).select(
+        *keys, "degree", F.col("pos_b").alias("pos"), F.col("neighbor").alias("va"))
+    w = w.join(positions, [*keys, "pos"]).select(
+        *by, "seed", F.col("id").alias("center"), F.least("va", "neighbor").alias("v1"), F.greatest("va", "neighbor").alias("v2"),
+        F.col("degree").alias("center_degree"))
+    for end in ("v1", "v2"):
+        w = w.join(degree_table.select(*by, F.col("id").alias(end), F.col("degree").alias(f"{end}_degree")), [*by, end])
+    return w.select(*by, "seed", "center", "v1", "v2", "center_degree", "v1_degree", "v2_degree")
 
 
-def mark_closed(wedges: DataFrame, edges: DataFrame, tau: int, omega: float, by: Sequence[str]) -> DataFrame:
-    """Adds ``bin`` (the center's) and ``closed`` (outer vertices adjacent) to sampled wedges."""
-    closing = edges.select(*by, F.col("src").alias("v1"), F.col("dst").alias("v2"), F.lit(True).alias("closed"))
-    return wedges.join(closing, [*by, "v1", "v2"], "left").select(
-        *wedges.columns,
-        degree_bin("center_degree", tau, omega).alias("bin"),
-        F.coalesce(F.col("closed"), F.lit(False)).alias("closed"),
-    )
+def sampled_neighbors(edges: DataFrame, centers: DataFrame, seed: int = 123456, by: Sequence[str] = ()) -> DataFrame:
+    """``(id, pos, neighbor, neighbor_degree)`` for every neighbour of every sampled center.
 
-
-def sampled_neighbors(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2, seed: int = 123456,
-                      by: Sequence[str] = ()) -> DataFrame:
-    """``(id, pos, neighbor, neighbor_degree)`` for every neighbour of every sampled center."""
-    deg = degrees(edges, by)
-    centers = centers_with_quota(deg, k, tau, omega, seed, by)
-    adj = adjacency(edge_triplets(edges, deg, tau, omega, by), by)
-    return neighbor_positions(adj, centers, by).drop("seed")
+    ``centers`` is the result of ``sample_centers``.
+    """
+    ranked = rank_neighbors(edges, centers.select("*", _seed_column(seed)), by)
+    degree_of = degrees(edges, by).select(*by, F.col("id").alias("neighbor"), F.col("degree").alias("neighbor_degree"))
+    return ranked.join(degree_of, [*by, "neighbor"]).select(*by, "id", "pos", "neighbor", "neighbor_degree")
 
 
 def sample_wedges(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2, seed: int = 123456,
@@ -292,8 +210,11 @@ def sample_wedges(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: floa
     return draw_wedges(edges, degrees(edges, by), k, tau, omega, seed, by).drop("seed")
 
 
-def close_wedges(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2, seed: int = 123456,
-                 by: Sequence[str] = ()) -> DataFrame:
-    """Sampled wedges with the center's ``bin`` and a ``closed`` flag."""
-    w = draw_wedges(edges, degrees(edges, by), k, tau, omega, seed, by)
-    return mark_closed(w, edges, tau, omega, by).drop("seed")
+def close_wedges(wedges: DataFrame, edges: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
+    """``wedges`` with ``bin`` (the center's) and ``closed`` (outer vertices adjacent in ``edges``)."""
+    closing = edges.select(*by, F.col("src").alias("v1"), F.col("dst").alias("v2"), F.lit(True).alias("closed"))
+    return wedges.join(closing, [*by, "v1", "v2"], "left").select(
+        *wedges.columns,
+        degree_bin("center_degree", tau, omega).alias("bin"),
+        F.coalesce(F.col("closed"), F.lit(False)).alias("closed"),
+    )

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triadic.functions.binning import utc_date
+from triadic.functions.binning import utc_date, wedge_count
 from triadic.operators import compare, degree, edges, estimate, exact, sampling
 from triadic.plans import DELTA, K, OMEGA, SEED, TAU
-from triadic.session import materialize
+from triadic.session import fresh_work_dir, materialize, result_dir
+from triadic.sources.edge_lists import read_edge_list, write_edge_list
 from triadic.sources.tables import read_table
 
 
@@ -143,23 +144,30 @@ def interaction_edge_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_sampled_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sampled_neighbors(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    g = stored_interaction_graph(spark, folder)
+    return sampling.sampled_neighbors(g, sampling.sample_centers(g, K, TAU, OMEGA, SEED), SEED)
 
 
 def interaction_sample_wedges(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.sample_wedges(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
 
 
+def checked_wedges(g: DataFrame) -> DataFrame:
+    """The standard sample of wedges of ``g``, each marked open or closed."""
+    return sampling.close_wedges(sampling.sample_wedges(g, K, TAU, OMEGA, SEED), g, TAU, OMEGA)
+
+
 def interaction_close_wedges(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.close_wedges(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return checked_wedges(stored_interaction_graph(spark, folder))
 
 
 def interaction_tally_wedges(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.tally_wedges(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    return estimate.tally_wedges(checked_wedges(stored_interaction_graph(spark, folder)), TAU, OMEGA)
 
 
 def interaction_estimate_by_bin(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate.estimate_by_bin(stored_interaction_graph(spark, folder), K, TAU, OMEGA, SEED)
+    g = stored_interaction_graph(spark, folder)
+    return estimate.estimate_by_bin(estimate.tally_wedges(checked_wedges(g), TAU, OMEGA), degree.wedges_per_bin(g, TAU, OMEGA))
 
 
 def interaction_estimate_with_error(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +208,41 @@ def interaction_exact_triangle_count(spark: SparkSession, folder: str) -> DataFr
     return exact.exact_triangle_count(interaction_graph(spark, folder))
 
 
+def interaction_edge_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each edge: ties with little support are weak."""
+    return exact.edge_triangle_support(stored_interaction_graph(spark, folder))
+
+
+def interaction_hub_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of log rows and of wedges that each account holds, alone and with all busier ones.
+
+    Every row of the log counts for its ends, and for the cumulative share at
+    the busier of the two.  Running sums go over one row per rank value, not
+    over accounts: many accounts share a row count, so that table is short.
+    """
+    log = links(spark, folder).select("src", "dst")
+    rows = log.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("id")).where("id IS NOT NULL").groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    wedges = degree.degrees(edges.simplify(log)).select("id", wedge_count("degree").alias("n_wedges"))
+    accounts = materialize(rows.join(wedges, "id", "left").select("id", "n_rows", F.coalesce("n_wedges", F.lit(0).cast("long")).alias("n_wedges")))
+    busy = accounts.select("id", "n_rows")
+    busiest = (log.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+               .join(busy.select(F.col("id").alias("src"), F.col("n_rows").alias("src_rows")), "src", "left")
+               .join(busy.select(F.col("id").alias("dst"), F.col("n_rows").alias("dst_rows")), "dst", "left")
+               .groupBy(F.greatest("src_rows", "dst_rows").alias("n_rows")).agg(F.sum("n").alias("_covered")))
+    levels = accounts.groupBy("n_rows").agg(F.count(F.lit(1)).alias("_accounts"), F.sum("n_wedges").alias("_wedges")).join(busiest, "n_rows", "left")
+    down = Window.orderBy(F.col("n_rows").desc())
+    everything = Window.partitionBy()
+    all_rows, all_wedges = F.sum("_covered").over(everything), F.sum("_wedges").over(everything)
+    ranked = levels.select(
+        "n_rows", (F.sum("_accounts").over(down) - F.col("_accounts") + 1).alias("rank"), all_rows.alias("_rows"),
+        F.when(all_wedges > 0, all_wedges).alias("_all_wedges"), (F.sum("_covered").over(down) / all_rows).alias("top_row_share"),
+        F.when(all_wedges > 0, F.sum("_wedges").over(down) / all_wedges).alias("top_wedge_share"))
+    return accounts.join(ranked, "n_rows").select(
+        "id", "rank", "n_rows", (F.col("n_rows") / F.col("_rows")).alias("row_share"), "n_wedges",
+        (F.col("n_wedges") / F.col("_all_wedges")).alias("wedge_share"), "top_row_share", "top_wedge_share")
+
+
 def interaction_average_local_clustering(spark: SparkSession, folder: str) -> DataFrame:
     local = exact.local_clustering(stored_interaction_graph(spark, folder))
     return local.agg(F.count("coeff").alias("n_counted"), F.avg("coeff").alias("coeff"))
@@ -286,11 +329,8 @@ def _fold_one_row(parts: list[DataFrame]) -> DataFrame:
 
 def export_interaction_edge_list(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes the simple graph as headerless ``src,dst`` text and returns what reading it back gives."""
-    from triadic.session import fresh_work_dir
-    from triadic.sources.edge_lists import read_edge_list, write_edge_list
-
-    target = out or fresh_work_dir(spark, "edge-list")
-    write_edge_list(interaction_graph(spark, folder), target, mode="overwrite" if out else "errorifexists")
+    target = out or result_dir(spark, "edge-list", folder)
+    write_edge_list(interaction_graph(spark, folder), target, mode="overwrite")
     return read_edge_list(spark, target)
 
 
@@ -299,7 +339,6 @@ def export_interaction_profiles(spark: SparkSession, folder: str, out: str | Non
 
     Returns ``(kind, bin, coeff, error)``; ``error`` is null on exact lines.
     """
-    from triadic.session import fresh_work_dir
     from triadic.sources.profiles import estimate_profile_lines, exact_profile_lines, parse_profile_lines, write_profile_lines
 
     target = out or fresh_work_dir(spark, "profiles")
@@ -328,15 +367,13 @@ def interaction_graph_report(spark: SparkSession, folder: str, out: str | None =
     stored table, which cuts the lineage back to the raw log; the summary is
     then read off the two stored profiles and the bin totals.
     """
-    from triadic.session import fresh_work_dir
-
-    target = out or fresh_work_dir(spark, "interaction-report")
-    interaction_graph(spark, folder).write.mode("errorifexists").parquet(f"{target}/simple_edges")
+    target = out or result_dir(spark, "interaction-report", folder)
+    interaction_graph(spark, folder).write.mode("overwrite").parquet(f"{target}/simple_edges")
     g = spark.read.parquet(f"{target}/simple_edges")
     deg = degree.degrees(g)
     est, bins = estimate.binned_estimates(g, K, TAU, OMEGA, SEED, (), deg)
-    estimate.add_error(est.drop("seed"), DELTA).write.mode("errorifexists").parquet(f"{target}/estimate_profile")
-    exact.exact_clustering_profile(g, TAU, OMEGA, degree_table=deg).write.mode("errorifexists").parquet(
+    estimate.with_error_bound(est.drop("seed"), DELTA).write.mode("overwrite").parquet(f"{target}/estimate_profile")
+    exact.exact_clustering_profile(g, TAU, OMEGA, degree_table=deg).write.mode("overwrite").parquet(
         f"{target}/exact_profile"
     )
     est_p = spark.read.parquet(f"{target}/estimate_profile")

@@ -16,8 +16,7 @@ from triadic.sources.tables import read_table
 
 def stored_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, bin, coeff, error)`` for every data line of every profile file."""
-    lines = read_table(spark, folder, "profile_lines").dropDuplicates(["file_id", "line_no"])
-    return parse_profile_lines(lines).select("file_id", "bin", "coeff", "error")
+    return parse_profile_lines(read_table(spark, folder, "profile_lines")).select("file_id", "bin", "coeff", "error")
 
 
 def _by_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +33,9 @@ def stored_profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
     p = _by_run(spark, folder)
     est = p.where(F.col("file") == "estimate.csv")
     exa = p.where(F.col("file") == "exact.csv")
-    complete_runs = exa.select("run").distinct()
+    # A file counts when it is there, also if it has nothing but a header.
+    files = read_table(spark, folder, "profile_lines").select("file_id").distinct()
+    complete_runs = files.where(F.col("file_id").endswith("/exact.csv")).select(F.regexp_extract("file_id", "^(.*)/[^/]*$", 1).alias("run"))
     exact_by_bin = exa.groupBy("run", "bin").agg(F.first("coeff", ignorenulls=True).alias("exact"))
     j = est.join(complete_runs, "run", "left_semi").join(exact_by_bin, ["run", "bin"], "left")
     covered = F.abs(F.col("coeff") - F.col("exact")) <= F.col("error")

@@ -7,13 +7,15 @@ later).  All dates are UTC calendar dates.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triadic.functions.binning import utc_date
 from triadic.operators import exact
 from triadic.plans.interaction import links
-from triadic.session import fresh_work_dir
+from triadic.session import result_dir
 
 # Rows loaded this many days or more after the interaction are late.
 LATE_AFTER_DAYS = 2
@@ -104,11 +106,16 @@ def merge_daily_loads(spark: SparkSession, folder: str, store: str | None = None
     """
     from triadic.streaming.store import EdgeStore
 
-    raw = links(spark, folder).withColumn("load_date", utc_date("loaded_at"))
-    target = EdgeStore(spark, store or fresh_work_dir(spark, "edge-store"), track_vertices=False)
-    dates = [r.load_date for r in raw.select("load_date").distinct().orderBy("load_date").toLocalIterator()]
-    for day in dates:
-        target.merge(raw.where(F.col("load_date") == F.lit(day)).drop("load_date"), day.isoformat())
+    raw = links(spark, folder)
+    target = EdgeStore(spark, store or result_dir(spark, "edge-store", folder), track_vertices=False)
+    merged = target.committed()
+    days = raw.select(F.unix_date(utc_date("loaded_at")).alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()
+    for row in days:
+        name = (datetime.date(1970, 1, 1) + datetime.timedelta(row.day)).isoformat()
+        if name not in merged:
+            # A range of the stored column, so that the scan skips other loads' row groups.
+            start, end = (F.timestamp_micros(F.lit((row.day + i) * 86_400_000_000)) for i in (0, 1))
+            target.merge(raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), name)
     return target.reports().select(
         F.col("batch").cast("date").alias("load_date"), "n_rows", "n_edges", "n_new", "n_known", "n_stored"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triadic.operators import edges, estimate, exact
 from triadic.plans import K, OMEGA, SEED, TAU
-from triadic.session import fresh_work_dir, materialize
+from triadic.session import fresh_work_dir, materialize, result_dir
 from triadic.sources import edge_lists
 from triadic.sources.profiles import EXACT_HEADER
 from triadic.sources.tables import read_table
@@ -24,7 +24,7 @@ BY = ("file_id",)
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Every line parsed once and stored: the outcome count, the accepted edges and the
     reciprocal-pair cleaning all read this staging table instead of re-parsing the text."""
-    lines = read_table(spark, folder, "edge_lines").dropDuplicates(["file_id", "line_no"])
+    lines = read_table(spark, folder, "edge_lines")
     parsed = edge_lists.parse_edge_lines(lines).select("file_id", "line_no", "blank", "good", "src", "dst")
     return materialize(parsed)
 
@@ -42,15 +42,15 @@ def uploaded_edges(spark: SparkSession, folder: str) -> DataFrame:
 def load_uploaded_edge_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Loads every accepted file into an edge table and reports the outcome per file.
 
-    The edges of accepted files are written under ``out`` (a fresh folder in
-    the checkpoint area by default), partitioned by file, so loading a file
-    again replaces its edges.  Returns ``(file_id, status, n_lines, n_edges,
+    The edges of accepted files are added to the table at ``out`` (by default
+    the job's result folder for this input), which ``read_loaded_edges`` reads;
+    loading a file again replaces its edges.  Returns ``(file_id, status, n_lines, n_edges,
     first_bad_line)``.
     """
     parsed = _parsed(spark, folder)
     outcomes = edge_lists.file_outcomes(parsed)
-    target = out or fresh_work_dir(spark, "uploaded-edges")
-    edge_lists.write_loaded_edges(edge_lists.accepted_edges(parsed, outcomes), target)
+    target = out or result_dir(spark, "uploaded-edges", folder)
+    edge_lists.write_loaded_edges(edge_lists.accepted_edges(parsed, outcomes), outcomes, target)
     return outcomes
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -57,6 +58,14 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/triadic/{job}/{uuid.uuid4().hex}"
 
 
+def result_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps its results for the input folder ``source``: the same folder on every run.
+
+    A rerun replaces or continues what an earlier run has left there.
+    """
+    return f"{checkpoint_root(spark)}/triadic/results/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the checkpoint folder and returns it with its lineage cut.
 

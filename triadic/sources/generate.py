@@ -4,69 +4,40 @@ For a request ``(n, p, seed)`` every pair ``0 <= src < dst <= n`` is an edge
 independently with probability ``p``: its draw ``unit_hash(seed, 'edge', src,
 dst) / 2**52`` must be below ``p``, so ``p = 0`` gives no edge and ``p = 1``
 every pair.  The candidate pairs are numbered ``0..n(n+1)/2 - 1`` and cut into
-equal ranges spread over tasks, so the work is balanced (no triangular
-skew toward low ids) and no join or cross product is formed.  The draws
-depend only on the request and the pair, never on the partitioning.
+chunks.  Only chunks are shuffled, one short row each; their pairs are listed
+and drawn where the chunk lies, so the shuffle does not grow with the pairs.
+The draws depend only on the request and the pair, never on the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triadic.functions.hashing import UNIT_HASH_SCALE, unit_hash
 
-# Candidate pairs per chunk; a request wastes at most one partial chunk.
+# Candidate pairs per chunk, and chunks that are listed from one row.
 PAIR_CHUNK = 1 << 16
-# Candidate pairs per task of the generating range.
-PAIRS_PER_TASK = 1 << 23
+CHUNK_GROUP = 1 << 16
 
 
-def erdos_renyi(requests: DataFrame, run: str = "run_id", fan_out: int | None = None) -> DataFrame:
-    """``(run_id, src, dst)`` edges for every request row ``(run_id, n, p, seed)``.
-
-    Each request's candidate pairs are cut into chunks of ``PAIR_CHUNK`` and
-    the chunks of all requests are numbered consecutively.  One
-    ``spark.range`` over every chunk slot then yields the candidate pair
-    indexes; an equi-join on the chunk number (a table with one row per
-    chunk) says which request and which pair each slot stands for.  Only the
-    total chunk count, one number, reaches the driver, to size the range.
-    """
-    spark = requests.sparkSession
-    tasks = fan_out or spark.sparkContext.defaultParallelism
+def erdos_renyi(requests: DataFrame, run: str = "run_id") -> DataFrame:
+    """``(run_id, src, dst)`` edges for every request row ``(run_id, n, p, seed)``; ``n`` up to 3 billion."""
     pairs = F.expr("CAST(CAST(n AS DECIMAL(38,0)) * (n + 1) DIV 2 AS BIGINT)")
-    req = requests.select(F.col(run).alias("run_id"), "n", "p", "seed").withColumn("_pairs", pairs)
-    req = req.where(F.col("_pairs") > 0).withColumn("_n_chunks", F.expr(f"(_pairs + {PAIR_CHUNK - 1}L) DIV {PAIR_CHUNK}L"))
-    # First global chunk of each request.  The request table has one row per
-    # requested graph, so its running sum is a small single-task window.
-    order = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    req = req.withColumn("_first_chunk", F.coalesce(F.sum("_n_chunks").over(order), F.lit(0).cast("long")))
-    chunks = req.select(
-        "run_id", "p", "seed", "_pairs", "_first_chunk",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_chunks") - 1)).alias("_local_chunk"),
-    ).select(
-        "run_id", "p", "seed", "_pairs",
-        (F.col("_first_chunk") + F.col("_local_chunk")).alias("_chunk"),
-        (F.col("_local_chunk") * PAIR_CHUNK).alias("_chunk_start"),
-    )
-    total_chunks = req.agg(F.coalesce(F.sum("_n_chunks"), F.lit(0).cast("long"))).first()[0]
-    slots = total_chunks * PAIR_CHUNK
-    parts = max(tasks, -(-slots // PAIRS_PER_TASK))
-    idx = spark.range(0, slots, 1, parts).select(
-        (F.col("id") / PAIR_CHUNK).cast("long").alias("_chunk"), (F.col("id") % PAIR_CHUNK).alias("_offset")
-    )
-    idx = idx.join(chunks, "_chunk").select(
-        "run_id", "p", "seed", "_pairs", (F.col("_chunk_start") + F.col("_offset")).alias("_t")
-    ).where(F.col("_t") < F.col("_pairs"))
-    # Pair index t -> (src, dst): dst is the largest j with j(j-1)/2 <= t.  The
-    # double square root is off by at most one for t < 2^53; both corrections
-    # are taken from the first guess (not chained), so the expression stays
-    # small when the edge filter below is pushed through this projection.
+    rows = requests.select(F.col(run).alias("run_id"), "p", "seed", pairs.alias("_pairs")).where("_pairs > 0 AND p > 0")
+    for step in (PAIR_CHUNK * CHUNK_GROUP, PAIR_CHUNK):
+        # Ranges [_low, _high) of pair numbers, first large ones, then chunks.
+        low, high = ("_low", "_high") if "_low" in rows.columns else ("0L", "_pairs")
+        rows = rows.select("run_id", "p", "seed", "_pairs", F.explode(F.expr(f"sequence({low}, {high} - 1, {step}L)")).alias("_low"))
+        rows = rows.withColumn("_high", F.expr(f"least(_pairs, _low + {step}L)")).repartition("run_id", "_low")
+    drawn = rows.select("run_id", "p", "seed", F.explode(F.expr("sequence(_low, _high - 1)")).alias("_t"))
+    # Pair number t -> (src, dst): dst is the largest j with j(j-1)/2 <= t.  The
+    # double square root is off by at most one; both corrections are taken from
+    # the first guess (not chained), so the expression stays small when the
+    # edge filter below is pushed through this projection.
     guess = F.floor((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("_t").cast("double"))) / 2.0).cast("long")
-    idx = idx.withColumn("_g", guess).withColumn(
-        "_j",
-        F.expr("_g - IF(_g * (_g - 1) DIV 2 > _t, 1L, 0L) + IF((_g + 1) * _g DIV 2 <= _t, 1L, 0L)"),
-    )
-    edges = idx.select("run_id", "p", "seed", F.expr("_t - _j * (_j - 1) DIV 2").alias("src"), F.col("_j").alias("dst"))
+    drawn = drawn.withColumn("_g", guess).withColumn(
+        "_j", F.expr("_g - IF(_g * (_g - 1) DIV 2 > _t, 1L, 0L) + IF((_g + 1) * _g DIV 2 <= _t, 1L, 0L)"))
+    edges = drawn.select("run_id", "p", "seed", F.expr("_t - _j * (_j - 1) DIV 2").alias("src"), F.col("_j").alias("dst"))
     keep = unit_hash(F.col("seed"), "edge", F.col("src"), F.col("dst")).cast("double") < F.col("p") * float(UNIT_HASH_SCALE)
     return edges.where(keep).select("run_id", "src", "dst")

@@ -115,7 +115,12 @@ class EdgeStore:
         valid = batch_rows.where(s.isNotNull() & d.isNotNull() & (s != d)).select(
             F.least(s, d).alias("src"), F.greatest(s, d).alias("dst"), "seen_at"
         )
+        # Only observations of the batch's own time span can be repeated in it;
+        # the bounds let the scan skip the files of other batches.
+        span = valid.agg(F.unix_micros(F.min("seen_at")).alias("low"), F.unix_micros(F.max("seen_at")).alias("high")).first()
         stored_obs = self.observations()
+        if span.low is not None:
+            stored_obs = stored_obs.where(F.col("seen_at").between(*(F.timestamp_micros(F.lit(t)) for t in span)))
         stored_pairs = self.pairs()
 
         new_obs = valid.distinct().join(stored_obs, [*PAIR_COLS, "seen_at"], "left_anti")
