@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from triadic.functions.binning import degree_bin, wedge_count
 from triadic.functions.hashing import UNIT_HASH_SCALE, unit_hash
 from triadic.operators.degree import degrees
+from triadic.session import shuffle_width
 
 # Sample slots expanded per row once a quota has been spread over tasks.
 SLOT_CHUNK = 4096
@@ -151,7 +152,7 @@ def wedge_picks(centers: DataFrame, by: Sequence[str]) -> DataFrame:
     chunks = centers.where(F.col("n_samples") >= 1).select(
         *cols,
         F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(n_samples - 1) DIV {SLOT_CHUNK}L"))).alias("_chunk"),
-    ).repartition(*by, "seed", "id", "_chunk")
+    ).repartition(shuffle_width(centers.sparkSession), *by, "seed", "id", "_chunk")
     slots = chunks.select(
         *cols,
         F.explode(F.sequence(F.col("_chunk") * SLOT_CHUNK,

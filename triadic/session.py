@@ -66,6 +66,16 @@ def result_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/triadic/results/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for short rows that stand for much work.
+
+    Adaptive execution merges partitions by their bytes, which would put rows
+    like file names or ranges to expand into one task.  It leaves shuffles with
+    an explicit number of partitions alone.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the checkpoint folder and returns it with its lineage cut.
 

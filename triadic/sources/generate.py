@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triadic.functions.hashing import UNIT_HASH_SCALE, unit_hash
+from triadic.session import shuffle_width
 
 # Candidate pairs per chunk, and chunks that are listed from one row.
 PAIR_CHUNK = 1 << 16
@@ -29,7 +30,8 @@ def erdos_renyi(requests: DataFrame, run: str = "run_id") -> DataFrame:
         # Ranges [_low, _high) of pair numbers, first large ones, then chunks.
         low, high = ("_low", "_high") if "_low" in rows.columns else ("0L", "_pairs")
         rows = rows.select("run_id", "p", "seed", "_pairs", F.explode(F.expr(f"sequence({low}, {high} - 1, {step}L)")).alias("_low"))
-        rows = rows.withColumn("_high", F.expr(f"least(_pairs, _low + {step}L)")).repartition("run_id", "_low")
+        rows = rows.withColumn("_high", F.expr(f"least(_pairs, _low + {step}L)")).repartition(
+            shuffle_width(requests.sparkSession), "run_id", "_low")
     drawn = rows.select("run_id", "p", "seed", F.explode(F.expr("sequence(_low, _high - 1)")).alias("_t"))
     # Pair number t -> (src, dst): dst is the largest j with j(j-1)/2 <= t.  The
     # double square root is off by at most one; both corrections are taken from
