@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from triadic.llm.common import id_of, public_id, stored, text_of
 from triadic.llm.token_ids import encoder
-from triadic.session import fresh_work_dir
+from triadic.session import fresh_work_dir, shuffle_width
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
@@ -140,4 +140,4 @@ def read_token_files(index: DataFrame) -> DataFrame:
         return rows.assign(ids=[file.ids(start, start + n).astype("<u4").tobytes() for start, n in spans])
 
     schema = "doc_id long, start long, n_tokens long, file string, file_start long, ids binary"
-    return index.groupBy("file").applyInPandas(read, schema)
+    return index.repartition(shuffle_width(index.sparkSession), "file").groupBy("file").applyInPandas(read, schema)

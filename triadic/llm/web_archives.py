@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from triadic.llm.common import free_name, stored
-from triadic.session import fresh_work_dir
+from triadic.session import fresh_work_dir, shuffle_width
 
 FILE_BYTES = 1_000_000_000
 # No segment is shorter than this, unless it is the record's last.
@@ -157,7 +157,7 @@ def read_records(files: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=[*RECORD_FIELDS, "content"])
 
     schema = ", ".join(f"{name} string" for name in RECORD_FIELDS) + ", content binary"
-    return files.repartition("file").mapInPandas(read, schema).withColumns(
+    return files.repartition(shuffle_width(files.sparkSession), "file").mapInPandas(read, schema).withColumns(
         {"segment": F.col("segment").cast("int"), "total_length": F.col("total_length").cast("long")})
 
 
