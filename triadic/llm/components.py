@@ -22,25 +22,31 @@ def _to_smallest(edges: DataFrame, keep: str) -> DataFrame:
     return edges.join(least, "a").where(keep).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether a node still has two smaller neighbours, or smaller and larger ones."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))))
+    known = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return not known.where("smaller > 1 OR (smaller = 1 AND larger = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``edges`` (``a, b``); the component is its smallest node.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours, then its smaller ones, to the smallest id it knows.  Each round
-    is written to the shared folder, and the number of rounds grows with the
-    logarithm of the graph's diameter.
+    Alternates two steps until every component is a star around its smallest
+    node: every node links its larger neighbours, then its smaller ones, to the
+    smallest id it knows.  Each round is written to the shared folder, and the
+    number of rounds grows with the logarithm of the graph's diameter.  Links
+    that form stars from the start need no round.
     """
-    current, before = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                             "links"), None
-    while True:
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
+    current = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while _unfinished(current):
         large = _to_smallest(_both_ways(current), "b > a").where("a <> b").distinct()
         # Here a > b holds throughout, so each node sees its smaller neighbours.
         nearest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(nearest, "a").select(F.inline(F.array(
             F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
         current = stored(small.where("a <> b").distinct(), "links")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -118,18 +118,18 @@ def family_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         common += present @ present.T
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    doc = rows["doc"].to_numpy()
     left, links = np.ones(len(sets), bool), []
-    for root in range(len(sets)):
+    # Smallest id first, so everything that is reached links to its component's smallest document.
+    for root in np.argsort(doc, kind="stable"):
         frontier = [root] if left[root] else []
         left[root] = False
         while frontier:
-            at = frontier.pop()
-            new = np.flatnonzero(linked[at] & left)
+            new = np.flatnonzero(linked[frontier.pop()] & left)
             left[new] = False
-            links += [(at, n) for n in new]
+            links += [(doc[root], doc[n]) for n in new]
             frontier += list(new)
-    doc = rows["doc"].to_numpy()
-    return pd.DataFrame([(doc[a], doc[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
