@@ -24,6 +24,7 @@ from triadic.operators.degree import (
     wedges_per_bin,
 )
 from triadic.operators.exact import (
+    clustering_ranks,
     edge_triangle_support,
     exact_clustering_profile,
     exact_global_clustering,
@@ -65,6 +66,7 @@ __all__ = [
     "degree_distribution",
     "degrees",
     "drop_reciprocal_edges",
+    "clustering_ranks",
     "edge_triangle_support",
     "edge_triplets",
     "estimate_by_bin",

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triadic.functions.binning import degree_bin, wedge_count
@@ -102,6 +102,32 @@ def local_clustering(edges: DataFrame, by: Sequence[str] = (), degree_table: Dat
     return t.select(*by, "id", "degree", "triangles", coeff.alias("coeff"))
 
 
+def clustering_ranks(local: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
+    """How unusual each vertex's clustering is among vertices of like degree.
+
+    ``local`` is the result of ``local_clustering``; vertices below degree 2
+    have no clustering and are left out.  Adds to ``(id, degree, coeff)`` the
+    degree bin, its mean ``bin_coeff``, and the shares of the bin's vertices
+    with a lower and with a higher coefficient.
+
+    Vertices are first counted per bin and coefficient, and only these counts
+    are ordered, so a bin that holds most vertices is never sorted in one task.
+    """
+    scored = local.where(F.col("degree") >= 2).select(*by, "id", "degree", degree_bin("degree", tau, omega).alias("bin"), "coeff")
+    levels = scored.groupBy(*by, "bin", "coeff").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*by, "bin")
+    lower = whole.orderBy("coeff").rowsBetween(Window.unboundedPreceding, -1)
+    total, below = F.sum("n").over(whole), F.coalesce(F.sum("n").over(lower), F.lit(0))
+    shares = levels.select(
+        *by, "bin", "coeff",
+        (F.sum(F.col("coeff") * F.col("n")).over(whole) / total).alias("bin_coeff"),
+        (below / total).alias("share_below"),
+        ((total - below - F.col("n")) / total).alias("share_above"),
+    )
+    return scored.join(shares, [*by, "bin", "coeff"]).select(
+        *by, "id", "degree", "bin", "coeff", "bin_coeff", "share_below", "share_above")
+
+
 def exact_clustering_profile(edges: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = (),
                              degree_table: DataFrame | None = None) -> DataFrame:
     """Per degree bin: ``n_vertices``, mean local ``coeff``, ``triangle_corners`` and ``weighted_coeff``.

@@ -213,6 +213,11 @@ def interaction_edge_support(spark: SparkSession, folder: str) -> DataFrame:
     return exact.edge_triangle_support(stored_interaction_graph(spark, folder))
 
 
+def interaction_clustering_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts against others of like degree: do their contacts know each other unusually little or well?"""
+    return exact.clustering_ranks(materialize(exact.local_clustering(stored_interaction_graph(spark, folder))), TAU, OMEGA)
+
+
 def interaction_hub_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The share of log rows and of wedges that each account holds, alone and with all busier ones.
 
