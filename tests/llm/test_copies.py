@@ -2,11 +2,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from triadic.llm.components import connected_components
 from triadic.llm.exact_copies import bucket_directory, exact_copies
-from triadic.llm.near_copies import near_copies
+from triadic.llm.near_copies import BANDS, ROWS, bucket_links, minima, near_copies, shingles
 
 NO_ID = 2**63 - 1
 
@@ -78,6 +80,29 @@ def test_near_copies_match_comparing_all_pairs(corpus_spark):
         assert sorted(map(tuple, near_copies(docs, words, percent).collect())) == expected_groups(rows, words, percent)
 
 
+def test_near_copies_meet_among_unlike_documents_with_the_same_passages(corpus_spark):
+    """Made-up texts: in every bucket of the two near copies, the smallest id is a text of only a few of their passages."""
+    passages = [" ".join(f"w{i}" for i in range(at, at + 8)) for at in range(0, 248, 8)]
+    copies = [" ".join(passages[:30]), " ".join(passages[1:])]
+    least = np.stack([minima(shingles(p, 1)) for p in passages[:30]])
+    holders = (least == minima(shingles(copies[0], 1))).argmax(axis=0).reshape(BANDS, ROWS)
+    rows = list(enumerate([" ".join(passages[i] for i in sorted(set(band))) for band in holders] + copies))
+    docs = corpus_spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies(docs, 1, 85).where(f"doc_id >= {BANDS}").collect()}
+    assert got == {BANDS: BANDS, BANDS + 1: BANDS}
+
+
+def test_large_buckets_are_compared_whole():
+    """In random order of ids, what looks alike is connected, and nothing else."""
+    random.seed(6)
+    kinds = [np.random.default_rng(i).integers(0, 2**63, 3) for i in range(40)]
+    rows = [(key, 0, 0, doc, kinds[random.randrange(40)]) for key in (5, 6) for doc in range(300)]
+    links = bucket_links(pd.DataFrame(rows, columns=["key", "low", "high", "doc", "bits"]))
+    first = {}
+    want = sorted((doc, first[key, *bits]) for key, _, _, doc, bits in rows if first.setdefault((key, *bits), doc) != doc)
+    assert sorted(links.itertuples(index=False, name=None)) == want
+
+
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
     got = near_copies(odd_documents, 3, 85).collect()
     assert len(got) == odd_documents.count()

@@ -3,9 +3,11 @@
 1. Each distinct set of word shingles gets ``BANDS * ROWS`` minima.  Bands of
    them become bucket keys; of every minimum only the lowest two bits are kept,
    packed into integers.
-2. Members of a bucket meet its leader, the smallest id.  Their packed bits are
-   compared by counting equal pairs, corrected for chance agreement.  Pairs
-   that look at least half alike connect documents to families.
+2. All members of a bucket meet each other, large buckets in blocks.  Their
+   packed bits are compared by counting equal pairs, corrected for chance
+   agreement.  Pairs that look at least half alike connect documents to
+   families.  Frequent passages fill buckets with unlike documents, so no
+   single member could stand for the others here.
 3. Inside a family the full shingle sets are compared exactly, in blocks of
    bounded size, and confirmed links form the result's components.
 
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -29,10 +31,13 @@ from triadic.llm.common import id_of, public_id, stored, text_of
 from triadic.llm.components import connected_components
 
 BANDS, ROWS = 24, 4
-# A document belongs to a leader's family from this estimated similarity on.
-# It is well below any threshold in use, so that two documents that are linked
-# only with each other still meet in one family.
+# Two members of a bucket belong to one family from this estimated similarity on.
+# It is well below any threshold in use, so that an estimate that comes out low
+# does not part two linked documents.
 FAMILY_SIMILARITY = 0.5
+# Members of a bucket that are compared together in one block, and rows of small
+# buckets that are handed to Python together.
+BLOCK_MEMBERS, GROUP_ROWS = 1024, 4096
 # Documents and shingles that are compared together in one block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 2_000_000
 
@@ -85,20 +90,43 @@ def sketch(items: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray]:
     return len(items), int(digest[0]), int(digest[1]), keys.view(np.int64), packed.view(np.int64)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity from two arrays of packed two-bit minima.
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of each row of ``a`` with that of ``b``, from packed two-bit minima.
 
     Two different minima agree in both bits once in four, hence the correction.
     """
-    differing = F.lit(0)
-    for i in range(BANDS * ROWS // 32):
-        apart = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        either = apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        differing = differing + F.bit_count(either)
-    agreeing = 1 - differing / F.lit(BANDS * ROWS)
+    apart = a ^ b
+    either = (apart | (apart >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    agreeing = 1 - np.bitwise_count(either).sum(axis=1) / (BANDS * ROWS)
     return (agreeing - 0.25) / 0.75
 
 
+def bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links of whole buckets or pairs of blocks (``key, low, high``), as few as connect what looks alike.
+
+    Every member is compared with the next one of its bucket, then with the one
+    after that, and so on, for all buckets at once.  Pairs that are connected
+    already are passed over.
+    """
+    rows = rows.sort_values(["key", "low", "high", "doc"])
+    bucket = rows.groupby(["key", "low", "high"]).ngroup().to_numpy()
+    last = np.searchsorted(bucket, bucket, side="right") - 1
+    doc, bits = rows["doc"].to_numpy(), np.stack(rows["bits"].to_list()).view(np.uint64)
+    # The first row of each row's component; rows are in the order of their ids.
+    home, at, step = np.arange(len(rows)), np.arange(len(rows)), 1
+    while len(at := at[at + step <= last[at]]):
+        new = at[home[at] != home[at + step]]
+        new = new[estimated_similarity(bits[new], bits[new + step]) >= FAMILY_SIMILARITY]
+        while len(new := new[home[new] != home[new + step]]):
+            a, b = home[new], home[new + step]
+            np.minimum.at(home, np.maximum(a, b), np.minimum(a, b))
+            while (home != home[home]).any():
+                home = home[home]
+        step += 1
+    linked = home != np.arange(len(rows))
+    return pd.DataFrame({"a": doc[linked], "b": doc[home[linked]]})
+
+
 def family_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Confirmed links of one pair of blocks, as few as connect what is linked."""
     sets = [np.asarray(s).view(np.uint64) for s in rows["items"]]
@@ -132,6 +160,13 @@ def family_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def in_block_pairs(members: DataFrame) -> DataFrame:
+    """Deals members out to ``blocks`` blocks and repeats each for every pair ``low, high`` of blocks with its own."""
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    spread = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return spread.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other")
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -160,13 +195,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "shingle-sets")
 
     members = sets.select("doc", F.explode("bands").alias("key"))
-    leaders = stored(members.groupBy("key").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n"))
-                     .where("n > 1").select("key", "leader"), "bucket-leaders")
-    met = members.join(leaders, "key").where("doc <> leader").select("doc", "leader").distinct()
-    alike = (met.join(sets.select("doc", "bits"), "doc")
-             .join(sets.select(F.col("doc").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
-             .where(estimated_similarity(F.col("bits"), F.col("leader_bits")) >= FAMILY_SIMILARITY))
-    families = connected_components(alike.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
+    buckets = stored(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "key", "n", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")), "buckets")
+    n_rows = buckets.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    met = members.join(buckets, "key").select("doc", "key", "blocks").join(sets.select("doc", "bits"), "doc")
+    pairs = in_block_pairs(met)
+    group = F.pmod(F.xxhash64("key", "low", "high"), F.lit(n_rows // GROUP_ROWS + 1))
+    alike = pairs.select("key", "low", "high", "doc", "bits", group.alias("group")).groupBy("group").applyInPandas(
+        bucket_links, "a long, b long")
+    families = connected_components(alike)
 
     sized = families.join(sets.select(F.col("doc").alias("node"), "n"), "node")
     blocks = sized.groupBy("component").agg(F.greatest(
@@ -175,10 +212,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                     "families")
     items = (docs.select(id_of().alias("doc"), text_of().alias("text")).join(places.hint("shuffle_hash"), "doc")
              .select("doc", "family", "blocks", F.pandas_udf(hashed, ArrayType(LongType()))("text").alias("items")))
-    # Every pair of blocks is one group; a member goes to those of its block.
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    spread = items.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = spread.groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(
+    links = in_block_pairs(items).groupBy("family", "low", "high").applyInPandas(
         lambda rows: family_links(rows, percent), "a long, b long")
     components = connected_components(links)
 
