@@ -1,6 +1,8 @@
 """Jobs that keep results: reruns continue or replace what is there."""
 import datetime as dt
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,31 @@ def test_streamed_jobs_agree_with_the_log_and_resume(spark, log_folder):
     assert profile == {1: 0, 2: 2, 3: 1}
 
 
+def write_log(spark, folder, rows, mode="overwrite"):
+    """Adds made-up rows ``(src, dst, load)`` to the log of ``folder`` or replaces it."""
+    timed = [(a, b, DAY, DAY + dt.timedelta(days=load)) for a, b, load in rows]
+    spark.createDataFrame(timed, "src long, dst long, seen_at timestamp, loaded_at timestamp").coalesce(1).write.mode(mode).parquet(folder)
+
+
+def test_a_replaced_log_is_read_anew(spark, scratch_dir):
+    """The log is a single file that is replaced under the same name."""
+    for i, rows in enumerate([[(1, 2, 1)], [(1, 3, 1), (3, 4, 1), (4, 5, 2)]]):
+        write_log(spark, f"{scratch_dir}/{i}", rows)
+        shutil.copyfile(*glob.glob(f"{scratch_dir}/{i}/part-*.parquet"), f"{scratch_dir}/links.parquet")
+        assert {(r.src, r.dst) for r in jobs.streamed_simple_edges(spark, scratch_dir).collect()} == {r[:2] for r in rows}
+        merged = timeline.merge_daily_loads(spark, scratch_dir).orderBy("load_date").collect()
+        assert [r.n_stored for r in merged] == [[1], [2, 3]][i]
+
+
+def test_files_added_to_a_log_are_merged(spark, scratch_dir):
+    """The first new file brings a later load, the second more rows of an earlier one."""
+    for rows, stored in [([(1, 2, 1)], [1]), ([(2, 3, 2)], [1, 2]), ([(3, 4, 1)], [2, 3])]:
+        write_log(spark, f"{scratch_dir}/links.parquet", rows, "append")
+        merged = timeline.merge_daily_loads(spark, scratch_dir).orderBy("load_date").collect()
+        assert [r.n_stored for r in merged] == stored
+        assert jobs.streamed_simple_edges(spark, scratch_dir).count() == stored[-1]
+
+
 def test_a_half_written_table_is_replaced_on_restart(spark, log_folder):
     """The first run breaks off while it writes its table and leaves an empty folder."""
     store = f"{log_folder}/store"

@@ -16,6 +16,7 @@ from triadic.functions.binning import utc_date
 from triadic.operators import exact
 from triadic.plans.interaction import links
 from triadic.session import result_dir
+from triadic.sources.tables import table_path
 
 # Rows loaded this many days or more after the interaction are late.
 LATE_AFTER_DAYS = 2
@@ -101,13 +102,22 @@ def merge_daily_loads(spark: SparkSession, folder: str, store: str | None = None
     holding the ``(src, dst, seen_at)`` observations that load added.  The
     edge table is the store grouped by pair (earliest ``first_seen``, latest
     ``last_seen``, observation count).  A load whose folder is already
-    committed is skipped, so rerunning a merged batch changes nothing.
+    committed is skipped, so rerunning a merged batch changes nothing.  Without
+    a given ``store``, the job's own is used; it starts over when files read
+    earlier have changed, or new ones bring rows for dates already merged.
     Returns one row per load date with what the merge added.
     """
-    from triadic.streaming.store import EdgeStore
+    from triadic.streaming.store import EdgeStore, store_of_log
 
     raw = links(spark, folder)
-    target = EdgeStore(spark, store or result_dir(spark, "edge-store", folder), track_vertices=False)
+
+    def nothing_added(path: str) -> bool:
+        """Whether the log still has as many rows up to the last merged date as were merged."""
+        n_merged, last = EdgeStore(spark, path).reports().agg(F.sum("n_rows"), F.max(F.col("batch").cast("date"))).first()
+        return last is None or raw.where(utc_date("loaded_at") <= F.lit(last)).count() == n_merged
+
+    store = store or store_of_log(spark, result_dir(spark, "edge-store", folder), table_path(folder, "links"), nothing_added)
+    target = EdgeStore(spark, store, track_vertices=False)
     merged = target.committed()
     days = raw.select(F.unix_date(utc_date("loaded_at")).alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()
     for row in days:

@@ -18,13 +18,46 @@ current tables are the deltas folded by key (``edges``, ``vertex_state``).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triadic.functions.binning import degree_bin, wedge_count
+from triadic.sources.edge_lists import written_table
 
 PAIR_COLS = ["src", "dst"]
+INPUT_SCHEMA = "opened long, store string, file string, size long, modified timestamp"
+
+
+def store_of_log(spark: SparkSession, base: str, log: str, continues: Callable[[str], bool] = lambda store: True) -> str:
+    """The folder of the store below ``base`` that follows the files of ``log``.
+
+    ``<base>/inputs`` lists the files of each store with their size and
+    modification time.  The latest store goes on while these are unchanged and
+    ``continues`` agrees; new files may have come.  Once a file was replaced,
+    has grown or is gone, the store no longer holds what the log says, and a
+    new, empty one is opened.  Files are listed before they are read, so that
+    one that changes meanwhile is noticed next time.
+    """
+    files = spark.read.format("binaryFile").load(log).select(
+        F.col("path").alias("file"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+    known = written_table(spark, f"{base}/inputs", INPUT_SCHEMA)
+    last = known.agg(F.max(F.struct("opened", "store")).alias("last")).first()["last"]
+    opened, store = last or (0, None)
+    if store:
+        known = known.where(F.col("store") == store)
+        unchanged = known.join(files, ["file", "size", "modified"], "left_anti").isEmpty()
+        if unchanged and continues(f"{base}/{store}"):
+            files = files.join(known, "file", "left_anti")
+        else:
+            store = None
+    if not store:
+        opened, store = opened + 1, uuid.uuid4().hex
+    if not files.isEmpty():
+        files.select(F.lit(opened).cast("long").alias("opened"), F.lit(store).alias("store"), "file", "size", "modified").write.mode(
+            "append").parquet(f"{base}/inputs")
+    return f"{base}/{store}"
 
 
 class EdgeStore:
