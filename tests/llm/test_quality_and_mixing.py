@@ -94,6 +94,13 @@ def test_mix_comes_near_its_targets_and_agrees_with_itself(spark):
     assert sorted(mix_sources(docs).collect()) == sorted(mix_sources(docs.repartition(7)).collect())
 
 
+def test_a_source_without_words_gets_no_copies(spark):
+    docs = spark.createDataFrame([(1, "some words", "a"), (2, "", "b"), (3, None, "b")], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.mix.source_size, r.mix.target, r.mix.copies) for r in copies_per_document(docs).collect()}
+    assert got == {1: (2, 2.0, 1), 2: (0, 0.0, 0), 3: (0, 0.0, 0)}
+    assert [r.doc_id for r in mix_sources(docs).collect()] == [1]
+
+
 def test_mixing_odd_rows(odd_documents, no_documents):
     assert copies_per_document(odd_documents).count() == odd_documents.count()
     assert mix_sources(odd_documents).columns == odd_documents.columns

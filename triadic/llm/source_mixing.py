@@ -61,7 +61,7 @@ def copies_per_document(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max
                      "source-targets")
     rates = targets.select(F.struct(
         F.struct("source").alias("key"), "source_size", "target",
-        F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)).alias("rate")).alias(free_name(docs, "rates")))
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")).alias(free_name(docs, "rates")))
     rate = F.col(rates.columns[0])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_of(), text_of()), 11) / F.lit(float(2**53))
     copies = F.floor(rate["rate"]) + (draw < rate["rate"] - F.floor(rate["rate"])).cast("long")
