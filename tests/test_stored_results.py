@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from triadic.functions.hashing import trim_controls
 from triadic.functions.parsing import strict_long
 from triadic.plans import interaction, random_graphs, stored_profiles, timeline, uploads
+from triadic.session import result_dir
 from triadic.sources.edge_lists import read_loaded_edges
 from triadic.streaming import jobs
 
@@ -47,6 +48,10 @@ def write_log(spark, folder, rows, mode="overwrite"):
     spark.createDataFrame(timed, "src long, dst long, seen_at timestamp, loaded_at timestamp").coalesce(1).write.mode(mode).parquet(folder)
 
 
+def test_results_lie_outside_the_folder_of_one_application(spark):
+    assert result_dir(spark, "job", "/data").startswith(f"{spark.conf.get('spark.checkpoint.dir')}/triadic/results/job/")
+
+
 def test_a_replaced_log_is_read_anew(spark, scratch_dir):
     """The log is a single file that is replaced under the same name."""
     for i, rows in enumerate([[(1, 2, 1)], [(1, 3, 1), (3, 4, 1), (4, 5, 2)]]):

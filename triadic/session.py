@@ -61,9 +61,12 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
 def result_dir(spark: SparkSession, job: str, source: str) -> str:
     """Where ``job`` keeps its results for the input folder ``source``: the same folder on every run.
 
-    A rerun replaces or continues what an earlier run has left there.
+    A rerun replaces or continues what an earlier run has left there, also one
+    of another application: the folder lies in ``spark.checkpoint.dir`` itself,
+    not in the application's own folder below it.
     """
-    return f"{checkpoint_root(spark)}/triadic/results/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/triadic/results/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def shuffle_width(spark: SparkSession) -> int:
