@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from triadic.llm import web_archives
 from triadic.llm.pattern_packing import pack_documents, plan_sequences
 from triadic.llm.token_files import SequenceFile, read_token_files, write_token_files
-from triadic.llm.token_ids import send_tokenizer
+from triadic.llm.token_ids import WordEncoder, send_tokenizer
 
 NO_ID = 2**63 - 1
 
@@ -24,10 +24,16 @@ def tokenizer(corpus_spark):
 def token_ids():
     """Encodes a text by the tokenizers library alone."""
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    library.encode_special_tokens = True
     return lambda text, end: np.array([*library.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+def test_special_tokens_get_the_ids_of_the_library(token_ids):
+    words = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ("end <|endoftext|> start", "a<|startoftext|>b É<|endoftext|><|endoftext|>", "<|ENDOFTEXT|> <| endoftext |>"):
+        assert words.encode(text) == token_ids(text, 0)[:-1].tobytes()
+    assert len(words.encode("end <|endoftext|> start")) == 3 * 4
+
+
 def test_token_files_round_trip(odd_documents, no_documents, tokenizer, token_ids):
     index = write_token_files(odd_documents, tokenizer, length=64)
     start, want = 0, []

@@ -54,17 +54,19 @@ class WordEncoder(dict):
     word ends: their ids for a text are those of its words, one after the
     other, so each distinct word is encoded once and then looked up.  Words of
     Latin letters and ASCII characters are split here; all others go through
-    the tokenizer as a whole.  Names of special tokens are ordinary text.
+    the tokenizer as a whole, and so do words that contain a special token.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # In any case, as some tokenizers look for them in the lower-cased text.
+        self.special = re.compile("|".join(names) or "(?!)", re.IGNORECASE)
         self.pieces = _Pieces(self.tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if PLAIN_WORD.fullmatch(text):
+        if PLAIN_WORD.fullmatch(text) and not self.special.search(text):
             ids = b"".join(map(self.pieces.__getitem__, PLAIN_PIECES.findall(text.lower())))
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
