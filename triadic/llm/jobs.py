@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triadic.llm import exact_copies, near_copies, pattern_packing, quality_classifier, quality_rules
-from triadic.llm import repeated_lines, repeated_passages, source_mixing, token_files
-from triadic.llm.common import documents, send_code
+from triadic.llm import exact_copies, lexical_search, near_copies, pattern_packing, quality_classifier
+from triadic.llm import quality_rules, repeated_lines, repeated_passages, source_mixing, token_counts, token_files
+from triadic.llm.common import documents, send_code, text_of
 from triadic.llm.token_ids import send_tokenizer
 
 # From this probability of good quality on, a document is taken for good.
@@ -71,3 +71,18 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     send_code(spark)
     return pattern_packing.pack_documents(documents(spark, folder), send_tokenizer(spark))
+
+
+def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 512 tokens."""
+    send_code(spark)
+    tokenizer = send_tokenizer(spark, name="byte_bpe_50k.json")
+    counted = token_counts.count_tokens(documents(spark, folder).select("doc_id", "text"), tokenizer)
+    return counted.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    send_code(spark)
+    return lexical_search.best_documents(documents(spark, folder), documents(spark, folder, "benchmark"))

@@ -84,11 +84,11 @@ def encoder(file_name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(file_name))
 
 
-def send_tokenizer(spark: SparkSession, path: str | None = None) -> str:
+def send_tokenizer(spark: SparkSession, path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Sends a tokenizer file to all executors and returns the name they know it by.
 
-    The default is ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    Without a path, it is the file ``name`` in the folder ``TOKENIZER_DIR``.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], name)
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
