@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from triadic.llm import web_archives
+from triadic.llm.jobs import page_payloads
 from triadic.llm.pattern_packing import pack_documents, plan_sequences
 from triadic.llm.token_files import SequenceFile, read_token_files, write_token_files
 from triadic.llm.token_ids import WordEncoder, send_tokenizer
@@ -77,28 +78,41 @@ def test_plans_place_everything_in_few_sequences(seed):
     assert sequences <= 1.02 * -(-lengths.sum() // 2048) + 1
 
 
-def chunked(payload, size):
-    parts = [payload[i:i + size] for i in range(0, len(payload), size)]
-    return b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + b"".join(b"%x;x=1\r\n%b\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
-
-
 def test_archives_give_back_what_was_written(corpus_spark):
     """Made-up pages: empty, repeated, longer than a file, and one that itself looks like an archive."""
     payloads = {1: b"", 2: b"a" * 1500, 3: b"a" * 1500, 4: b"small", 5: b"small", 6: bytes(range(256)) * 60, 9: b"a" * 1500,
                 7: b"WARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n" * 40}
-    rows = [(i, f"http://x/{i} z", chunked(p, 700), hashlib.sha1(p).hexdigest(), len(p)) for i, p in payloads.items()]
+    rows = [(i, f"http://x/{i} z", web_archives.chunked_response(p, 700), hashlib.sha1(p).hexdigest(), len(p)) for i, p in payloads.items()]
     captures = corpus_spark.createDataFrame(rows, "capture_id long, uri string, message binary, payload_digest string, payload_bytes int").repartition(2)
-    files = web_archives.write_archives(web_archives.mark_revisits(captures), "2026-03-01T00:00:00Z", file_bytes=4000)
-    records = web_archives.read_records(files)
-    assert records.where("record_type = 'continuation'").count() > 2
-    got = {r.record_id.rpartition(":")[2]: r for r in web_archives.describe_payloads(web_archives.assemble_responses(records)).collect()}
-    assert {int(i): (r.payload_bytes, r.payload_digest) for i, r in got.items()} == {i: (len(p), hashlib.sha1(p).hexdigest()) for i, p in payloads.items()}
-    assert {i for i, r in got.items() if r.record_type == "revisit"} == {"2", "3"} and got["2"].refers_to == "urn:capture:9"
+    for sizes in ({"file_bytes": 4000}, {"segment_bytes": 3000}):
+        files = web_archives.write_archives(web_archives.mark_revisits(captures), "2026-03-01T00:00:00Z", **sizes)
+        records = web_archives.read_records(files)
+        assert records.where("record_type = 'continuation'").count() > 2
+        got = {r.capture_id: r for r in web_archives.describe_payloads(web_archives.assemble_responses(records)).collect()}
+        assert {i: (r.payload_bytes, r.payload_digest) for i, r in got.items()} == {i: (len(p), hashlib.sha1(p).hexdigest()) for i, p in payloads.items()}
+        assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {2: 9, 3: 9}
     broken = web_archives.assemble_responses(records.where("segment IS NULL OR segment <> 2"))
     assert broken.where("record_type = 'response' AND payload IS NULL").count() >= 1
     assert web_archives.read_records(files.where("false")).count() == 0
 
 
+def test_every_page_row_comes_back(corpus_spark, tmp_path):
+    """Made-up pages: ids that are null, repeated or beyond the whole numbers of a double, in rows that repeat each other's html."""
+    long, other = "<p>é</p>" * 300, "<b>x</b>" * 300
+    rows = [(2**53 + 1, "u", long), (2**53, "u", long), (2**53 + 1, "u", long), (None, None, long), (7, "u", other), (7, "v", other), (7, "v", long),
+            (None, "n", "n" * 2000), (None, "n", "n" * 2000), (8, "u", None), (9, "u", ""), (10, "u", "short"), (11, None, "short")]
+    corpus_spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    found, want = {}, []
+    for page, _, html in rows:
+        found.setdefault(html or "", []).append(page)
+    for page, _, html in rows:
+        raw = (html or "").encode()
+        largest = max((p for p in found[html or ""] if p is not None), default=None)
+        again = len(raw) >= 1000 and page != largest
+        want.append((page, len(raw), hashlib.sha1(raw).hexdigest(), "revisit" if again else "response", largest if again else None))
+    assert sorted(map(tuple, page_payloads(corpus_spark, str(tmp_path)).collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_broken_chunks_are_noticed():
     assert web_archives.decode_chunks(b"3\r\nabc\r\n0\r\n\r\n") == b"abc"
     for body in (b"", b"3\r\nab", b"zz\r\nabc\r\n0\r\n\r\n", b"3\r\nabc\r\n"):

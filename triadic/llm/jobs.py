@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triadic.llm import exact_copies, lexical_search, near_copies, pattern_packing, quality_classifier
-from triadic.llm import quality_rules, repeated_lines, repeated_passages, source_mixing, token_counts, token_files
+from triadic.llm import quality_rules, repeated_lines, repeated_passages, source_mixing, token_counts, token_files, web_archives
 from triadic.llm.common import documents, send_code, text_of
 from triadic.llm.token_ids import send_tokenizer
 
 # From this probability of good quality on, a document is taken for good.
 GOOD_QUALITY = 0.3
+# Few pages are longer than this.
+PAGE_SEGMENT_BYTES = 16_384
+
+
+def page_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and reads them back: size and digest of every page, and which page it repeats."""
+    send_code(spark)
+    html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+    captures = documents(spark, folder, "pages").select(
+        F.col("page_id").cast("long").alias("capture_id"), F.col("url").cast("string").alias("uri"), html.alias("html"),
+        F.sha1(html).alias("payload_digest"), F.octet_length(html).alias("payload_bytes"))
+    marked = web_archives.mark_revisits(captures).withColumn("message", web_archives.chunked_responses("html"))
+    files = web_archives.write_archives(marked, date="2026-03-01T00:00:00Z", segment_bytes=PAGE_SEGMENT_BYTES)
+    found = web_archives.describe_payloads(web_archives.assemble_responses(web_archives.read_records(files)))
+    return found.select(F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:

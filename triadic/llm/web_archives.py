@@ -17,39 +17,47 @@ from pyspark.sql.types import BinaryType
 from triadic.llm.common import free_name, stored
 from triadic.session import fresh_work_dir, shuffle_width
 
-FILE_BYTES = 1_000_000_000
+FILE_BYTES = 256_000_000
+# A longer record is cut into segments, so that readers never hold more of it at once.
+SEGMENT_BYTES = 1_000_000
 # No segment is shorter than this, unless it is the record's last.
 LEAST_SEGMENT = 1024
 # Record content handed to Spark at a time.
 BATCH_BYTES = 16_000_000
+RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def mark_revisits(captures: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """``captures`` with ``refers_to``: the capture whose payload a row repeats, null for originals.
+    """``captures`` with ``original``: id and address of the capture whose payload a row repeats, null for originals.
 
-    ``captures`` has ``capture_id`` (long), ``payload_digest`` and
+    ``captures`` has ``capture_id`` (long), ``uri``, ``payload_digest`` and
     ``payload_bytes``.  Of equal payloads of at least ``min_bytes`` the one of
-    largest id is the original.  Only ids and digests are compared; the
-    captures themselves then look up whether they are a repetition.
+    largest id is the original, and so are repetitions of its row.  A capture
+    without an id is an original only if no equal one has an id.  Every row
+    stays one row.  Only ids and digests are compared; the captures themselves
+    then look up whether they are a repetition.
     """
-    large = captures.where(F.col("payload_bytes") >= min_bytes).select("capture_id", "payload_digest")
-    originals = stored(large.groupBy("payload_digest").agg(F.max("capture_id").alias("original"), F.count(F.lit(1)).alias("n"))
+    name, key = free_name(captures, "original"), F.struct("capture_id", "payload_digest")
+    large = captures.where(F.col("payload_bytes") >= min_bytes).select(key.alias("key"), "capture_id", "payload_digest", "uri")
+    originals = stored(large.groupBy("payload_digest").agg(F.max(F.struct("capture_id", "uri")).alias("original"), F.count(F.lit(1)).alias("n"))
                        .where("n > 1").drop("n"), "archive-originals")
-    repeats = large.join(originals, "payload_digest").where("capture_id <> original").select(
-        "capture_id", F.col("original").alias(free_name(captures, "refers_to"))).distinct()
-    return captures.join(repeats.hint("shuffle_hash"), "capture_id", "left")
+    repeats = large.join(originals, "payload_digest").where(~F.col("capture_id").eqNullSafe(F.col("original.capture_id"))).groupBy("key").agg(
+        F.first("original").alias("original")).select(F.struct("key", "original").alias(free_name(captures, "repeat")))
+    repeat = F.col(repeats.columns[0])
+    return captures.join(repeats.hint("shuffle_hash"), key == repeat["key"], "left").select(
+        *[captures[f"`{c}`"] for c in captures.columns], repeat["original"].alias(name))
 
 
 class ArchiveWriter:
     """Writes records one after the other, starting a new file when one is full.
 
-    A record that does not fit into the rest of a file continues in the next
-    one, as a chain of segments.
+    A record that is longer than a segment, or does not fit into the rest of a
+    file, is written as a chain of segments.
     """
 
-    def __init__(self, stem: str, file_bytes: int) -> None:
-        self.stem, self.file_bytes = stem, file_bytes
+    def __init__(self, stem: str, file_bytes: int, segment_bytes: int = SEGMENT_BYTES) -> None:
+        self.stem, self.file_bytes, self.segment_bytes = stem, file_bytes, segment_bytes
         self.where, path = fs.FileSystem.from_uri(stem)
         self.where.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.files: list[str] = []
@@ -71,7 +79,7 @@ class ArchiveWriter:
         while at < len(block) or number == 1:
             if self.room < min(LEAST_SEGMENT, len(block) - at) or self.out is None:
                 self._open()
-            part = block[at:at + self.room]
+            part = block[at:at + min(self.room, self.segment_bytes)]
             at += len(part)
             if len(part) == len(block):
                 self._put({"WARC-Record-ID": first, **fields}, part)
@@ -89,36 +97,46 @@ class ArchiveWriter:
             self.out.close()
 
 
-def write_archives(captures: DataFrame, date: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def write_archives(captures: DataFrame, date: str, file_bytes: int = FILE_BYTES, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Writes one record per capture and returns the files, one row each (``file``).
 
     ``captures`` has ``capture_id, uri, message`` (the HTTP response as
-    received), ``payload_digest`` and ``refers_to``.  Rows that refer to
-    another capture become revisit records without content.  Every task writes
-    files under names of its own and reports them when it is done, so files of
-    failed attempts are never read.
+    received), ``payload_digest`` and ``original``, see ``mark_revisits``.  Rows
+    with an original become revisit records without content, which name its
+    address, date and digest.  Record ids are unique and end with the capture's
+    id, if it has one, so repeated rows are records of their own.
+
+    Every task writes files under names of its own and reports them when it is
+    done, so files of failed attempts are never read.
     """
     folder = fresh_work_dir(captures.sparkSession, "archives")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = ArchiveWriter(f"{folder}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}", file_bytes)
+        run, n = uuid.uuid4().hex, 0
+        out = ArchiveWriter(f"{folder}/part-{TaskContext.get().partitionId():06d}-{run}", file_bytes, segment_bytes)
         for rows in batches:
             for row in rows.itertuples(index=False):
-                original = None if pd.isna(row.refers_to) else int(row.refers_to)
-                fields = {"WARC-Type": "response" if original is None else "revisit", "WARC-Date": date,
-                          "WARC-Target-URI": None if row.uri is None else "".join(row.uri.split()),
+                fields = {"WARC-Type": "revisit" if row.revisits else "response", "WARC-Date": date, "WARC-Target-URI": one_line(row.uri),
                           "Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{row.payload_digest}"}
-                if original is not None:
-                    fields |= {"WARC-Refers-To": f"<urn:capture:{original}>", "WARC-Profile": REVISIT_PROFILE}
-                out.write(f"urn:capture:{row.capture_id}", fields, row.message if original is None else b"")
+                if row.revisits:
+                    fields |= {"WARC-Refers-To-Target-URI": one_line(row.original_uri), "WARC-Refers-To-Date": date, "WARC-Profile": REVISIT_PROFILE}
+                out.write(f"urn:capture:{run}-{n}:{row.capture_id or ''}", fields, b"" if row.revisits else row.message)
+                n += 1
         out.close()
         yield pd.DataFrame({"file": out.files}, dtype="object")
 
-    needed = captures.select("capture_id", "uri", "payload_digest", "refers_to",
-                             F.when(F.col("refers_to").isNull(), F.col("message")).alias("message"))
+    # Ids travel as text: a number column with nulls would reach pandas as floating point.
+    revisits = F.col("original").isNotNull()
+    needed = captures.select(F.col("capture_id").cast("string").alias("capture_id"), "uri", "payload_digest", revisits.alias("revisits"),
+                             F.col("original.uri").alias("original_uri"), F.when(~revisits, F.col("message")).alias("message"))
     return stored(needed.mapInPandas(write, "file string"), "archive-files")
 
 
+def one_line(uri: str | None) -> str | None:
+    """An address as it can stand in a header field."""
+    return None if uri is None else "".join(uri.split())
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields (names in lower case) and content of each record of an uncompressed stream."""
     while line := stream.readline():
@@ -132,7 +150,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 RECORD_FIELDS = {
-    "record_id": "warc-record-id", "record_type": "warc-type", "refers_to": "warc-refers-to", "origin_id": "warc-segment-origin-id",
+    "record_id": "warc-record-id", "record_type": "warc-type", "origin_id": "warc-segment-origin-id",
     "segment": "warc-segment-number", "total_length": "warc-segment-total-length", "payload_digest": "warc-payload-digest",
 }
 
@@ -179,6 +197,18 @@ def decode_chunks(body: bytes) -> bytes | None:
         at += size + 2
 
 
+def chunked_response(payload: bytes, size: int = 4096) -> bytes:
+    """An HTTP response that sends ``payload`` in chunks of ``size`` bytes."""
+    chunks = (payload[i:i + size] for i in range(0, len(payload), size))
+    return RESPONSE_HEAD + b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
+
+
+@F.pandas_udf(BinaryType())
+def chunked_responses(payloads: pd.Series) -> pd.Series:
+    """``chunked_response`` of a binary column without nulls."""
+    return payloads.map(chunked_response)
+
+
 def http_payload(message: bytes) -> bytes | None:
     """The payload of an HTTP response, its transfer framing removed."""
     head, found, body = message.partition(b"\r\n\r\n")
@@ -190,14 +220,14 @@ def http_payload(message: bytes) -> bytes | None:
 
 
 def assemble_responses(records: DataFrame) -> DataFrame:
-    """``(record_id, record_type, refers_to, payload_digest, payload)``, one row per response or revisit.
+    """``(record_id, record_type, payload_digest, payload)``, one row per response or revisit.
 
     Segments are grouped by the record they continue and joined in order of
     their numbers.  ``payload`` is null for revisits, and for responses that
     lack a segment, differ from the stated total length or have broken framing.
     Records in one piece need no grouping and are not shuffled.
     """
-    columns = ["record_id", "record_type", "refers_to", "payload_digest"]
+    columns = ["record_id", "record_type", "payload_digest"]
     whole = records.where("segment IS NULL AND record_type IN ('response', 'revisit')").select(*columns, "content")
     pieces = records.where("segment IS NOT NULL").groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
         *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in columns[1:]],
@@ -222,11 +252,17 @@ def assemble_responses(records: DataFrame) -> DataFrame:
 
 
 def describe_payloads(responses: DataFrame) -> DataFrame:
-    """``(record_id, record_type, refers_to, payload_bytes, payload_digest)``; revisits show the payload they refer to."""
-    own = stored(responses.select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                                  F.sha1("payload").alias("payload_digest")), "archive-payloads")
-    original = own.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
-    revisits = own.where("record_type = 'revisit'").join(original, "refers_to", "left").select(
-        "record_id", "record_type", "refers_to", F.col("full_bytes").alias("payload_bytes"), F.col("full_digest").alias("payload_digest"))
-    return own.where("record_type = 'response'").unionByName(revisits)
+    """``(capture_id, record_type, refers_to, payload_bytes, payload_digest)``, one row per record.
+
+    Revisits show the payload that they refer to: that of the response with
+    the digest they state.  ``refers_to`` is that response's capture id.
+    """
+    capture = F.regexp_extract("record_id", r"^urn:capture:[^:]*:(-?\d+)$", 1)
+    own = stored(responses.select(
+        F.when(capture != "", capture).cast("long").alias("capture_id"), "record_type", F.col("payload_digest").alias("stated"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")), "archive-payloads")
+    found, repeated = own.where("record_type = 'response'"), own.where("record_type = 'revisit'").select("capture_id", "record_type", "stated")
+    originals = found.groupBy("stated").agg(F.max(F.struct("capture_id", "payload_bytes", "payload_digest")).alias("original"))
+    revisits = repeated.join(originals, "stated", "left").select(
+        "capture_id", "record_type", F.col("original.capture_id").alias("refers_to"), "original.payload_bytes", "original.payload_digest")
+    return revisits.unionByName(found.select("capture_id", "record_type", F.lit(None).cast("long").alias("refers_to"), "payload_bytes", "payload_digest"))
