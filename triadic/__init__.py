@@ -49,11 +49,14 @@ from triadic.operators.estimate import (
     with_error_bound,
 )
 from triadic.operators.compare import check_coverage, stack_profiles
+from triadic.operators.components import connected_components
+from triadic.operators.history import profile_history
 from triadic.operators.labels import (
     hash_vertex_ids,
     label_hash_collisions,
     named_vertex_dictionary,
 )
+from triadic.operators.truss import truss_groups, truss_numbers
 
 __all__ = [
     "approx_clustering_profile",
@@ -63,6 +66,7 @@ __all__ = [
     "bin_degrees",
     "check_coverage",
     "close_wedges",
+    "connected_components",
     "degree_distribution",
     "degrees",
     "drop_reciprocal_edges",
@@ -77,6 +81,7 @@ __all__ = [
     "label_hash_collisions",
     "local_clustering",
     "named_vertex_dictionary",
+    "profile_history",
     "reciprocal_edges",
     "sample_centers",
     "sample_wedges",
@@ -88,6 +93,8 @@ __all__ = [
     "top_degree_vertices",
     "total_wedges",
     "triangles",
+    "truss_groups",
+    "truss_numbers",
     "vertex_triangles",
     "vertices",
     "wedges_per_bin",

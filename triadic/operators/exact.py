@@ -21,12 +21,17 @@ from triadic.functions.binning import degree_bin, wedge_count
 from triadic.operators.degree import degrees
 
 
-def oriented_edges(edges: DataFrame, degree_table: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """``(lo, hi, lo_degree, hi_degree)``: each simple edge pointing up the ``(degree, id)`` order."""
+def oriented_edges(edges: DataFrame, degree_table: DataFrame | None = None, by: Sequence[str] = (),
+                   value_col: str | None = None) -> DataFrame:
+    """``(lo, hi, lo_degree, hi_degree)``: each simple edge pointing up the ``(degree, id)`` order.
+
+    With ``value_col``, a column of ``edges``, each row also has it as ``value``.
+    """
     deg = degree_table if degree_table is not None else degrees(edges, by)
     s_deg = deg.select(*by, F.col("id").alias("src"), F.col("degree").alias("src_degree"))
     d_deg = deg.select(*by, F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
-    t = edges.join(s_deg, [*by, "src"]).join(d_deg, [*by, "dst"])
+    carried = [] if value_col is None else [F.col(value_col).alias("value")]
+    t = edges.select(*by, "src", "dst", *carried).join(s_deg, [*by, "src"]).join(d_deg, [*by, "dst"])
     up = (F.col("src_degree") < F.col("dst_degree")) | (
         (F.col("src_degree") == F.col("dst_degree")) & (F.col("src") < F.col("dst"))
     )
@@ -36,35 +41,30 @@ def oriented_edges(edges: DataFrame, degree_table: DataFrame | None = None, by:
         F.when(up, F.col("dst")).otherwise(F.col("src")).alias("hi"),
         F.when(up, F.col("src_degree")).otherwise(F.col("dst_degree")).alias("lo_degree"),
         F.when(up, F.col("dst_degree")).otherwise(F.col("src_degree")).alias("hi_degree"),
+        *(["value"] if carried else []),
     )
 
 
 def triangles(edges: DataFrame, degree_table: DataFrame | None = None, by: Sequence[str] = (),
-              value: DataFrame | None = None, value_col: str | None = None) -> DataFrame:
+              value_col: str | None = None) -> DataFrame:
     """Every triangle of a simple graph once, as ``(a, b, c)`` in rank order.
 
-    With ``value``, a table ``(by, src, dst, value_col)`` keyed like the
-    edges, each triangle also carries its three edges' values as ``v_ab``,
-    ``v_ac`` and ``v_bc``.
+    With ``value_col``, a column of ``edges``, each triangle also has its three
+    edges' values as ``v_ab``, ``v_ac`` and ``v_bc``.
     """
-    up = oriented_edges(edges, degree_table, by)
-    if value is not None:
-        v = value.select(*by, "src", "dst", F.col(value_col).alias("_v"))
-        up = up.join(
-            v,
-            [*(up[k] == v[k] for k in by), F.least(up["lo"], up["hi"]) == v["src"], F.greatest(up["lo"], up["hi"]) == v["dst"]],
-        ).select(*[up[k] for k in by], up["lo"], up["hi"], up["lo_degree"], up["hi_degree"], v["_v"])
-    carry = ["_v"] if value is not None else []
-    first = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("hi_degree").alias("b_degree"),
-                      *[F.col(c).alias("v_ab") for c in carry])
-    second = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("c"), F.col("hi_degree").alias("c_degree"),
-                       *[F.col(c).alias("v_ac") for c in carry])
+    up = oriented_edges(edges, degree_table, by, value_col)
+
+    def value(name: str) -> list[Column]:
+        return [] if value_col is None else [F.col("value").alias(name)]
+
+    first = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("hi_degree").alias("b_degree"), *value("v_ab"))
+    second = up.select(*by, F.col("lo").alias("a"), F.col("hi").alias("c"), F.col("hi_degree").alias("c_degree"), *value("v_ac"))
     wedges = first.join(second, [*by, "a"]).where(
         (F.col("b_degree") < F.col("c_degree"))
         | ((F.col("b_degree") == F.col("c_degree")) & (F.col("b") < F.col("c")))
     )
-    closing = up.select(*by, F.col("lo").alias("b"), F.col("hi").alias("c"), *[F.col(c).alias("v_bc") for c in carry])
-    if value is None:
+    closing = up.select(*by, F.col("lo").alias("b"), F.col("hi").alias("c"), *value("v_bc"))
+    if value_col is None:
         return wedges.join(closing, [*by, "b", "c"], "left_semi").select(*by, "a", "b", "c")
     return wedges.join(closing, [*by, "b", "c"]).select(*by, "a", "b", "c", "v_ab", "v_ac", "v_bc")
 

@@ -47,23 +47,20 @@ def _seed_column(seeds: int | Sequence[int]) -> Column:
     return F.explode(F.array(*[F.lit(int(s)).cast("long") for s in seeds])).alias("seed")
 
 
-def edge_triplets(edges: DataFrame, degree_table: DataFrame | None = None, tau: int = 1000, omega: float = 2,
-                  by: Sequence[str] = ()) -> DataFrame:
-    """Each simple edge with both endpoints' degree and bin.
+def edge_triplets(edges: DataFrame, vertex_table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each edge with the records of both its ends: every column of ``vertex_table`` as ``src_<name>`` and ``dst_<name>``.
 
-    Two equi-joins with the degree table.  A hub endpoint makes one join key
-    hot; adaptive execution splits that skewed partition (or broadcasts the
-    degree table when its measured size is small).
+    ``vertex_table`` has one row per ``id`` (and ``by``) with any further
+    columns.  Edges whose ends have no record are kept, with nulls.  A hub makes
+    one join key hot; adaptive execution splits its partition, or sends the
+    vertex table to all tasks when its measured size is small.
     """
-    deg = degree_table if degree_table is not None else degrees(edges, by)
-    s_deg = deg.select(*by, F.col("id").alias("src"), F.col("degree").alias("src_degree"))
-    d_deg = deg.select(*by, F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
-    t = edges.select(*by, "src", "dst").join(s_deg, [*by, "src"]).join(d_deg, [*by, "dst"])
-    return t.select(
-        *by, "src", "dst", "src_degree", "dst_degree",
-        degree_bin("src_degree", tau, omega).alias("src_bin"),
-        degree_bin("dst_degree", tau, omega).alias("dst_bin"),
-    )
+    fields = [c for c in vertex_table.columns if c not in (*by, "id")]
+    t = edges.select(*by, "src", "dst")
+    for end in ("src", "dst"):
+        record = vertex_table.select(*by, F.col("id").alias(end), *[F.col(f"`{c}`").alias(f"{end}_{c}") for c in fields])
+        t = t.join(record, [*by, end], "left")
+    return t.select(*by, "src", "dst", *[F.col(f"`{end}_{c}`") for c in fields for end in ("src", "dst")])
 
 
 def bin_wedge_totals(degree_table: DataFrame, tau: int, omega: float, by: Sequence[str]) -> DataFrame:

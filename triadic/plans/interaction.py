@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triadic.functions.binning import utc_date, wedge_count
-from triadic.operators import compare, degree, edges, estimate, exact, sampling
+from triadic.operators import compare, degree, edges, estimate, exact, sampling, truss
 from triadic.plans import DELTA, K, OMEGA, SEED, TAU
 from triadic.session import fresh_work_dir, materialize, result_dir
 from triadic.sources.edge_lists import read_edge_list, write_edge_list
@@ -133,6 +133,18 @@ def interaction_bin_degree_ranges(spark: SparkSession, folder: str) -> DataFrame
     return degree.bin_degree_ranges(interaction_graph(spark, folder), TAU, OMEGA)
 
 
+# Truss numbers ------------------------------------------------------------------
+
+def interaction_truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How firmly each tie is held by triangles, so that weak ties can be filtered out at any level."""
+    return truss.truss_numbers(interaction_graph(spark, folder))
+
+
+def interaction_dense_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts that stay connected when ties below each truss number are removed."""
+    return truss.truss_groups(interaction_truss_numbers(spark, folder))
+
+
 # Wedge sampling -----------------------------------------------------------------
 
 def interaction_sample_centers(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +152,8 @@ def interaction_sample_centers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_edge_triplets(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.edge_triplets(interaction_graph(spark, folder), None, TAU, OMEGA)
+    g = interaction_graph(spark, folder)
+    return sampling.edge_triplets(g, degree.bin_degrees(degree.degrees(g), TAU, OMEGA))
 
 
 def interaction_sampled_neighbors(spark: SparkSession, folder: str) -> DataFrame:

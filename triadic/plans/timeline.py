@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from triadic.functions.binning import utc_date
 from triadic.operators import exact
+from triadic.operators.history import profile_history
+from triadic.plans import OMEGA, TAU
 from triadic.plans.interaction import links
-from triadic.session import result_dir
+from triadic.session import materialize, result_dir
 from triadic.sources.tables import table_path
 
 # Rows loaded this many days or more after the interaction are late.
@@ -82,8 +84,7 @@ def daily_triangles(spark: SparkSession, folder: str) -> DataFrame:
     A triangle closes on the latest day among its three edges.
     """
     days = edge_days(spark, folder)
-    g = days.select("src", "dst")
-    tri = exact.triangles(g, value=days, value_col="day")
+    tri = exact.triangles(days, value_col="day")
     closed = tri.select(F.greatest("v_ab", "v_ac", "v_bc").alias("day")).groupBy("day").agg(
         F.count(F.lit(1)).alias("new_triangles")
     )
@@ -95,6 +96,11 @@ def daily_triangles(spark: SparkSession, folder: str) -> DataFrame:
     return per_day.withColumn("total_triangles", F.sum("new_triangles").over(running))
 
 
+def daily_clustering_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact clustering profile of the graph as it stood at the end of each day of interaction."""
+    return profile_history(materialize(edge_days(spark, folder)), TAU, OMEGA)
+
+
 def merge_daily_loads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merges each daily load into a stored simple-edge table, in load-date order.
 

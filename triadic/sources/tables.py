@@ -14,6 +14,7 @@ TABLE_COLUMNS = {
     "graph_edges": ["graph_id", "src", "dst"],
     "profile_lines": ["file_id", "line_no", "line"],
     "random_graph_requests": ["run_id", "n", "p", "seed"],
+    "lineitem": ["l_orderkey", "l_partkey"],
 }
 
 LINKS_SCHEMA = "src bigint, dst bigint, seen_at timestamp, loaded_at timestamp"
