@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from triadic.llm.components import connected_components
-from triadic.llm.exact_copies import bucket_directory, exact_copies
+from triadic.llm import exact_copies
+from triadic.llm.exact_copies import bucket_directory
 from triadic.llm.near_copies import BANDS, ROWS, bucket_links, minima, near_copies, shingles
 
 NO_ID = 2**63 - 1
@@ -28,16 +28,39 @@ def expected_copies(rows):
 
 def test_exact_copies_of_odd_rows(odd_documents, no_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
-    assert sorted(map(tuple, exact_copies(odd_documents).collect()), key=repr) == expected_copies(rows)
-    assert exact_copies(no_documents).count() == 0
+    assert sorted(map(tuple, exact_copies.exact_copies(odd_documents).collect()), key=repr) == expected_copies(rows)
+    assert exact_copies.exact_copies(no_documents).count() == 0
 
 
 def test_different_texts_behind_one_key_are_told_apart(odd_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
-    colliding = exact_copies(odd_documents, key=lambda text: F.shiftleft(F.pmod(F.xxhash64(text), F.lit(3)), 61), capacity=2)
+    colliding = exact_copies.exact_copies(odd_documents, key=lambda text: F.shiftleft(F.pmod(F.xxhash64(text), F.lit(3)), 61), capacity=2)
     assert sorted(map(tuple, colliding.collect()), key=repr) == expected_copies(rows)
 
 
+def test_copies_are_found_through_the_directory(odd_documents, monkeypatch):
+    """With a directory that names wrong buckets for the documents' keys, documents don't find their entries."""
+    found = exact_copies.exact_copies(odd_documents, capacity=2).count()
+    true_bucket, calls = exact_copies.in_bucket, []
+
+    def misled(rows, directory):
+        calls.append(1)
+        return true_bucket(rows, directory if len(calls) == 1 else directory.withColumn("bucket", F.col("bucket") + 1))
+
+    monkeypatch.setattr(exact_copies, "in_bucket", misled)
+    assert found == odd_documents.count() and exact_copies.exact_copies(odd_documents, capacity=2).count() == 0
+
+
+def test_a_bucket_has_one_owner(spark):
+    """Every bucket of the index lies in one file, although buckets hold many keys."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 2000).alias("text"))
+    keyed = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("key"))
+    keys = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("keeper"))
+    index = exact_copies.index_texts(docs, keyed, keys, bucket_directory(keys, 100), F.xxhash64)
+    files = index.withColumn("file", F.input_file_name()).groupBy("bucket").agg(F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("keys"))
+    assert index.count() == 2000 and files.agg(F.max("files"), F.max("keys") > 50, F.max("keys") <= 100).first() == (1, True, True)
+
+
 def test_directory_splits_full_buckets(spark):
     """Dense keys get longer prefixes than sparse ones, and no bucket is overfull."""
     keys = spark.range(64).select((F.col("id") * 2**50).alias("key")).union(spark.range(4).select((F.col("id") * 2**61).alias("key"))).distinct()
@@ -108,9 +131,3 @@ def test_near_copies_of_odd_rows(odd_documents, no_documents):
     assert len(got) == odd_documents.count()
     assert {r.doc_id: r.component_id for r in got if r.doc_id in (1, 5, 9, 10)} == {1: 1, 5: 1, 9: 9, 10: 9}
     assert near_copies(no_documents).count() == 0
-
-
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = spark.range(40).selectExpr("id AS a", "id + 1 AS b").union(spark.range(101, 400).selectExpr("id AS a", "100L AS b"))
-    got = {r.node: r.component for r in connected_components(edges).collect()}
-    assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 400)}}

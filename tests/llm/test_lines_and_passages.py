@@ -54,10 +54,9 @@ def test_shared_windows_match_comparing_all_texts():
         assert {(i, d) for i, low, high in shared_windows(texts, at, 8) for d in range(max(low, 0), high + 1)} == want
 
 
-@pytest.mark.parametrize("sorted_together", [5000, 2])
-def test_removed_passages_match_counting_every_window(corpus_spark, odd_documents, monkeypatch, sorted_together):
+@pytest.mark.parametrize("together", [5000, 2])
+def test_removed_passages_match_counting_every_window(corpus_spark, odd_documents, together):
     """Made-up texts from shared passages around the window's length, also repeated within one text."""
-    monkeypatch.setattr(repeated_passages, "SORTED_TOGETHER", sorted_together)
     random.seed(5)
     passages = ["".join(random.choice("ab c") for _ in range(n)) for n in (150, 199, 200, 201, 260, 420)]
 
@@ -74,7 +73,26 @@ def test_removed_passages_match_counting_every_window(corpus_spark, odd_document
         kept = bytes(b for i, b in enumerate(raw) if i not in gone)
         want.append((doc, len(raw), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest()))
     docs = corpus_spark.createDataFrame(made, "doc_id long, text string")
-    got = repeated_passages.remove_repeated_passages(docs).select(
+    got = repeated_passages.remove_repeated_passages(docs, together).select(
         "doc_id", "passages.n_bytes", "passages.n_removed", "passages.n_spans", "passages.kept_sha256")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
     assert repeated_passages.remove_repeated_passages(docs.where("false")).count() == 0
+
+
+def test_a_frequent_phrase_with_many_surroundings_is_divided(corpus_spark):
+    """Made-up texts around one phrase: most differ close to it, some share a window to its left, its right or around it."""
+    random.seed(7)
+    phrase = "the phrase that stands in every single one of the documents of this corpus"
+
+    def noise(n):
+        return "".join(random.choice("abcdefgh ") for _ in range(n))
+
+    left, right = noise(150), noise(150)
+    made = [(i, noise(180) + phrase + noise(180)) for i in range(60)] + [(i, noise(40) + left + phrase + noise(180)) for i in range(60, 70)]
+    made += [(i, noise(180) + phrase + right + noise(9)) for i in range(70, 80)] + [(i, noise(99) + left[70:] + phrase + right[:70] + noise(99)) for i in range(80, 90)]
+    docs = corpus_spark.createDataFrame(made, "doc_id long, text string")
+    want = {r.doc_id: r.passages.kept_sha256 for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: r.passages.kept_sha256 for r in repeated_passages.remove_repeated_passages(docs, 4).collect()}
+    counts = Counter(t[p:p + 200] for _, t in made for p in range(len(t) - 199))
+    shared = {i for i, t in made if any(counts[t[p:p + 200]] > 1 for p in range(len(t) - 199))}
+    assert got == want and shared == {i for i, t in made if got[i] != hashlib.sha256(t.encode()).hexdigest()} == set(range(60, 90))

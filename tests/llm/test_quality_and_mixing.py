@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -94,6 +95,20 @@ def test_mix_comes_near_its_targets_and_agrees_with_itself(spark):
     assert sorted(mix_sources(docs).collect()) == sorted(mix_sources(docs.repartition(7)).collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", None])
+def test_sources_of_few_documents_come_near_their_targets(spark, data_root, folder):
+    """Within a tenth of the target, or half the source's longest document where that is more."""
+    if folder:
+        docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    else:
+        random.seed(2)
+        rows = [(i, "w " * int(random.lognormvariate(4, 1.2)), f"s{i % 40}") for i in range(400)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = copies_per_document(docs).groupBy("source").agg(
+        F.sum(F.col("mix.size") * F.col("mix.copies")).alias("taken"), F.first("mix.target").alias("target"), F.max("mix.size").alias("longest"))
+    assert [r for r in mixed.collect() if abs(r.taken - r.target) > max(0.1 * r.target, r.longest / 2)] == []
+
+
 def test_a_source_without_words_gets_no_copies(spark):
     docs = spark.createDataFrame([(1, "some words", "a"), (2, "", "b"), (3, None, "b")], "doc_id long, text string, source string")
     got = {r.doc_id: (r.mix.source_size, r.mix.target, r.mix.copies) for r in copies_per_document(docs).collect()}

@@ -9,8 +9,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triadic.session import fresh_work_dir
-
 # ASCII white space, as a set of characters and as a regular expression.
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -62,17 +60,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as Parquet into the shared work folder and returns the written table.
-
-    Later steps read the rows back, so a lost executor costs one re-read and
-    never a recomputation, and joins see the table's true size.
-    """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """A table of the data folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triadic.llm.common import id_of, public_id, stored
+from triadic.llm.common import id_of, public_id
+from triadic.session import stored
 
 ARITY, HEIGHT = 16, 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")

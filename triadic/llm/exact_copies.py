@@ -6,11 +6,10 @@ entry per distinct text, filed in buckets by the leading bits of its key:
 1. ``bucket_directory`` doubles: while a bucket holds more than ``capacity``
    keys it splits on one more leading bit, so dense key ranges get long
    prefixes and sparse ones short prefixes.
-2. Owner tasks each take a contiguous range of buckets.  Texts that share a key
-   are compared byte by byte; different texts behind one key are chained as
-   entries 0, 1, ...
-3. Documents look up their entry by key, and by text where a chain is longer
-   than one entry.
+2. Every bucket belongs to one owner task.  Texts that share a key are compared
+   byte by byte; different texts behind one key are chained as entries 0, 1, ...
+3. A document finds its bucket in the directory, then its entry there by key,
+   and by text where a chain is longer than one entry.
 
 Only Spark SQL expressions are used.
 """
@@ -23,7 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triadic.llm.common import SPACE_RUN, id_of, public_id, stored, text_of
+from triadic.llm.common import SPACE_RUN, id_of, public_id, text_of
+from triadic.session import stored
 
 BUCKET_CAPACITY = 100_000
 
@@ -66,17 +66,23 @@ def slot_of(key: str, depth: int) -> Column:
     return F.shiftrightunsigned(F.col(key), 64 - depth)
 
 
-def index_texts(docs: DataFrame, keyed: DataFrame, key: Callable[[Column], Column], capacity: int) -> DataFrame:
+def in_bucket(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` that the directory names for their ``key``."""
+    depth = directory.select("directory_depth").first()
+    return rows.withColumn("slot", slot_of("key", depth[0] if depth else 1)).join(directory.select("slot", "bucket"), "slot").drop("slot")
+
+
+def index_texts(docs: DataFrame, keyed: DataFrame, keys: DataFrame, directory: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
     """The stored index: ``(bucket, key, chain, text, keeper, copies)``, one entry per distinct text.
 
+    A bucket's entries are written by one task, in order of keys and chains.
     ``text`` is kept only where a key has several entries.  ``keyed`` holds
-    ``(doc, key)`` of every document.  A key seen once needs no comparison.
+    ``(doc, key)`` of every document, ``keys`` each distinct key with its number
+    of ``copies`` and smallest document.  A key seen once needs no comparison.
     For the others the texts are fetched by document id and reduced to one row
     per distinct text inside each task before they are shuffled, so thousands
     of copies of one text cost one row per task.
     """
-    keys = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("keeper")), "text-keys")
-    directory = bucket_directory(keys, capacity)
     single = keys.where("copies = 1").select("key", F.lit(0).alias("chain"), F.lit(None).cast("string").alias("text"),
                                              "keeper", "copies")
     shared = keyed.join(keys.where("copies > 1").select("key"), "key", "left_semi").select("doc").distinct()
@@ -90,10 +96,7 @@ def index_texts(docs: DataFrame, keyed: DataFrame, key: Callable[[Column], Colum
         F.when(F.count(F.lit(1)).over(chain) > 1, F.col("text")).alias("text"), "keeper", "copies")
     # Rows that share an id may bring along texts whose key is not shared.
     entries = single.unionByName(chained.join(keys.where("copies > 1").select("key"), "key", "left_semi"))
-    depth = directory.select("directory_depth").first()
-    slot = slot_of("key", depth[0] if depth else 1)
-    filed = entries.withColumn("slot", slot).join(directory.select("slot", "bucket"), "slot").drop("slot")
-    return stored(filed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "chain"), "text-index")
+    return stored(in_bucket(entries, directory).repartition("bucket").sortWithinPartitions("bucket", "key", "chain"), "text-index")
 
 
 def exact_copies(docs: DataFrame, key: Callable[[Column], Column] = F.xxhash64, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -109,15 +112,16 @@ def exact_copies(docs: DataFrame, key: Callable[[Column], Column] = F.xxhash64,
     keyed = stored(
         docs.select(id_of().alias("doc"), text.alias("text"))
         .select("doc", key(F.col("text")).cast("long").alias("key"), F.sha2("text", 256).alias("sha")), "text-hashes")
-    index = index_texts(docs, keyed.select("doc", "key"), key, capacity)
-    entries = index.select("key", "chain", "text", "keeper", "copies")
-    plain = keyed.join(entries.where("text IS NULL").select("key", "keeper", "copies"), "key")
+    keys = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("keeper")), "text-keys")
+    directory = stored(bucket_directory(keys, capacity), "text-directory")
+    entries = index_texts(docs, keyed.select("doc", "key"), keys, directory, key)
+    plain = in_bucket(keyed, directory).join(entries.where("text IS NULL").select("bucket", "key", "keeper", "copies"), ["bucket", "key"])
     found = plain.select("doc", "keeper", "copies", "sha")
     chained = entries.where("text IS NOT NULL")
     if not chained.isEmpty():
         # Different texts behind one key: those documents compare their texts.
         rows = docs.select(id_of().alias("doc"), text.alias("text")).withColumn("key", key(F.col("text")).cast("long"))
-        by_text = rows.join(chained.select("key", "text", "keeper", "copies"), ["key", "text"])
+        by_text = in_bucket(rows, directory).join(chained.select("bucket", "key", "text", "keeper", "copies"), ["bucket", "key", "text"])
         found = found.unionByName(by_text.select("doc", "keeper", "copies", F.sha2("text", 256).alias("sha")))
     return found.select(
         public_id("doc").alias("doc_id"), public_id("keeper").alias("keep_id"), F.col("copies").alias("group_size"),

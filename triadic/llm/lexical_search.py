@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from triadic.llm.common import id_of, public_id, stored, text_of
+from triadic.llm.common import id_of, public_id, text_of
+from triadic.session import stored
 
 # Texts of queries that are sent to all tasks together.
 BLOCK_BYTES = 16_000_000

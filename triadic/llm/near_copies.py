@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from triadic.llm.common import id_of, public_id, stored, text_of
-from triadic.llm.components import connected_components
+from triadic.llm.common import id_of, public_id, text_of
+from triadic.operators.components import connected_components
+from triadic.session import stored
 
 BANDS, ROWS = 24, 4
 # Two members of a bucket belong to one family from this estimated similarity on.

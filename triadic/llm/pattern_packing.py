@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from triadic.llm.common import id_of, public_id, stored, text_of
+from triadic.llm.common import id_of, public_id, text_of
 from triadic.llm.token_ids import encoder
+from triadic.session import stored
 
 CAPACITY = 2048
 # Pieces of one length that are ranked together in one task.

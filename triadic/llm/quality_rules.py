@@ -14,8 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triadic.llm.common import id_of, public_id, stored, text_of
+from triadic.llm.common import id_of, public_id, text_of
 from triadic.llm.text_stats import COUNTS, text_counts
+from triadic.session import stored
 
 # Multiples of the value that 99 in 100 good documents stay below.
 LEVELS = (16.0, 8.0, 4.0, 3.0, 2.0, 1.5, 1.0)

@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triadic.llm.common import SPACES, free_name, id_of, stored, text_of
+from triadic.llm.common import SPACES, free_name, id_of, text_of
+from triadic.session import stored
 
 
 def line_key(line: Column) -> Column:

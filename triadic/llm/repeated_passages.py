@@ -7,8 +7,9 @@ smallest ``GRAM``-byte string (by hash) at the same place both times:
 1. Every window is assigned to that string, its anchor.  Consecutive windows
    share anchors, so a text has one run of windows per 75 bytes or so.
 2. Anchors that occur once are done.  Runs with equal text are one entry.
-3. Entries around a common anchor are sorted as suffixes, in one task per
-   anchor; the order tells which of their windows repeat.
+3. Entries around a common anchor are sorted as suffixes; the order tells which
+   of their windows repeat.  An anchor with very many entries is first divided
+   by the text next to it, see ``widened``.
 4. Documents lose the bytes that repeated windows cover.
 """
 
@@ -24,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from triadic.llm.common import free_name, id_of, stored, text_of
+from triadic.llm.common import free_name, id_of, text_of
 from triadic.llm.suffix_order import shared_windows
+from triadic.session import stored
 
 WINDOW, GRAM = 200, 48
-# Anchors with more different surroundings than this are not sorted in one
-# task; their windows are counted one by one instead, spread over all tasks.
+# Entries that are sorted in one task.
 SORTED_TOGETHER = 5000
 
 _random = np.random.default_rng(11)
@@ -85,30 +86,76 @@ def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def sort_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorts the entries of each anchor; rows arrive ordered by anchor."""
+    """Sorts the entries of each group; rows arrive ordered by group."""
     def solved(rows: pd.DataFrame) -> pd.DataFrame:
-        out, anchors = [], rows["anchor"].to_numpy()
-        texts, at, content = rows["text"].tolist(), rows["at"].tolist(), rows["content"].tolist()
-        bounds = np.r_[0, np.flatnonzero(np.diff(anchors)) + 1, len(anchors)].tolist()
+        out, group = [], rows["part"].to_numpy()
+        texts, at = rows["text"].tolist(), rows["at"].tolist()
+        names = list(zip(rows["anchor"].tolist(), rows["content"].tolist()))
+        bounds = np.r_[0, np.flatnonzero(group[1:] != group[:-1]) + 1, len(group)].tolist()
         for low, high in zip(bounds, bounds[1:]):
-            anchor = int(anchors[low])
-            out += {(anchor, content[low + i], a, b) for i, a, b in shared_windows(texts[low:high], at[low:high], WINDOW)}
+            out += {(*names[low + i], a, b) for i, a, b in shared_windows(texts[low:high], at[low:high], WINDOW)}
         return pd.DataFrame(out, columns=["anchor", "content", "low", "high"], dtype="int64")
 
     waiting = None
     for rows in batches:
         rows = rows if waiting is None else pd.concat([waiting, rows])
-        last = rows["anchor"].to_numpy() == rows["anchor"].iloc[-1] if len(rows) else np.empty(0, bool)
+        last = rows["part"].to_numpy() == rows["part"].iloc[-1] if len(rows) else np.empty(0, bool)
         waiting = rows[last]
         yield solved(rows[~last])
     if waiting is not None:
         yield solved(waiting)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def widened(parts: DataFrame) -> DataFrame:
+    """Divides groups of entries by more of the text around their anchors.
+
+    All entries of a group agree from ``left`` bytes before the anchor to
+    ``right`` after its beginning.  A window around that stretch has some bytes
+    outside it, of which at least half lie on one side.  So two entries that
+    share the window also agree on that half, on the left or on the right, and
+    meet again in a group for either.  After at most eight divisions the
+    stretch is the window itself.
+    """
+    half = F.expr(f"CAST(({WINDOW} - left - right + 1) div 2 AS INT)")
+    rest = F.lit(WINDOW) - F.col("left") - F.col("right") - half + 1
+    sides = F.array(F.struct((F.col("left") + half).alias("left"), F.col("right").alias("right")),
+                    F.struct(F.col("left").alias("left"), (F.col("right") + rest).alias("right")))
+    split = parts.select("anchor", "content", "at", "text", F.inline(sides)).where("left <= at AND right <= octet_length(text) - at")
+    core = F.substring("text", F.col("at") - F.col("left") + 1, F.col("left") + F.col("right"))
+    return sized(split.withColumn("part", F.concat_ws("-", F.sha2(core, 256), "anchor", "left")))
+
+
+def sized(parts: DataFrame) -> DataFrame:
+    """``parts`` with ``entries``, the number of rows of their group; groups of one are left out."""
+    many = stored(parts.groupBy("part").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1"), "passage-groups")
+    return stored(parts.drop("entries").join(many, "part"), "passage-parts")
+
+
+def compared_windows(parts: DataFrame, together: int) -> DataFrame:
+    """``(anchor, content, low, high)``: the windows that entries of a group share.
+
+    Groups of up to ``together`` entries are sorted in one task; larger ones are
+    divided until they are small enough, or all their entries share one window.
+    """
+    found = None
+    while True:
+        whole = F.col("left") + F.col("right") == WINDOW
+        small = parts.where(~whole & (F.col("entries") <= together)).select("part", "anchor", "content", "at", "text")
+        results = small.repartition("part").sortWithinPartitions("part").mapInPandas(
+            sort_entries, "anchor long, content long, low long, high long").unionByName(
+            parts.where(whole).select("anchor", "content", F.col("left").cast("long").alias("low"), F.col("left").cast("long").alias("high")))
+        found = results if found is None else found.unionByName(results)
+        large = parts.where(~whole & (F.col("entries") > together))
+        if large.isEmpty():
+            return found
+        parts = widened(large)
+
+
+def repeated_spans(docs: DataFrame, together: int = SORTED_TOGETHER) -> DataFrame:
     """``(row, begins, ends)``: the byte ranges covered by repeated windows, for rows that have any.
 
-    ``docs`` has ``row`` (a long that tells rows apart) and ``text``.
+    ``docs`` has ``row`` (a long that tells rows apart) and ``text``; up to
+    ``together`` entries are sorted in one task.
     """
     runs = stored(docs.mapInPandas(find_runs, "row long, anchor long, content long, start long, length long, at long")
                   .select("row", "anchor", "content", F.col("start").cast("int"), F.col("length").cast("short"), F.col("at").cast("short")),
@@ -125,22 +172,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     # One text per entry, cut from the first document that has it.
     wanted = entries.join(varied, "anchor").groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "content", "n", "start", "length", "at", "different")).alias("cuts"))
+        F.collect_list(F.struct("anchor", "content", "start", "length", "at", "different")).alias("cuts"))
     raw = F.col("text").cast("binary")
     cut = (docs.join(wanted.hint("shuffle_hash"), "row").select(raw.alias("raw"), F.explode("cuts").alias("c"))
            .select("c.*", F.substring("raw", F.col("c.start") + 1, F.col("c.length") + WINDOW).alias("text")))
-    cut = stored(cut.drop("start"), "passage-texts")
-    ordered = cut.where(F.col("different") <= SORTED_TOGETHER).select("anchor", "content", "at", "text").repartition(
-        "anchor").sortWithinPartitions("anchor")
-    compared = ordered.mapInPandas(sort_entries, "anchor long, content long, low long, high long")
-    single = cut.where(F.col("different") > SORTED_TOGETHER).select(
-        "anchor", "content", "n", "at", "text", F.explode(F.sequence(F.col("at") - F.col("length"), F.col("at"))).alias("low")).select(
-        "anchor", "content", "n", F.col("low").cast("long"),
-        F.sha2(F.substring("text", F.col("at") - F.col("low") + 1, F.lit(WINDOW)), 256).alias("window"))
-    often = single.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window")
-    counted = single.join(often, ["anchor", "window"], "left_semi").select("anchor", "content", "low", F.col("low").alias("high"))
-
-    repeated = stored(everywhere.unionByName(compared).unionByName(counted), "repeated-windows")
+    cut = stored(cut.drop("start", "length"), "passage-texts")
+    parts = cut.select(F.col("anchor").cast("string").alias("part"), "anchor", "content", "at", "text", F.lit(0).alias("left"),
+                       F.lit(GRAM).alias("right"), F.col("different").alias("entries"))
+    repeated = stored(everywhere.unionByName(compared_windows(parts, together)), "repeated-windows")
     anchor = F.col("start") + F.col("at")
     return runs.join(repeated, ["anchor", "content"]).select(
         "row", F.struct((anchor - F.col("high")).cast("long").alias("begin"), (anchor - F.col("low") + WINDOW).cast("long").alias("end")).alias("span")
@@ -159,19 +198,20 @@ def remaining(raw: bytes, begins: np.ndarray | None, ends: np.ndarray | None) ->
     return b"".join(raw[a:b] for a, b in edges), len(lows)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, together: int = SORTED_TOGETHER) -> DataFrame:
     """``docs`` with a struct column ``passages``: ``n_bytes, n_removed, n_spans, kept_text, kept_sha256``.
 
     A byte is removed when it lies in a string of ``WINDOW`` bytes that also
     starts anywhere else in the corpus, in the same text or another; strings
     are judged on the input, so all their occurrences go.  Matches do not cross
-    texts.  ``n_spans`` counts the stretches removed.  ``kept_text`` has
+    texts.  Up to ``together`` entries are sorted in one task; this changes no
+    result.  ``n_spans`` counts the stretches removed.  ``kept_text`` has
     characters that lost some of their bytes replaced by U+FFFD; the checksum
     is of the exact bytes.  Null texts are empty.
     """
     name = free_name(docs, "passages")
     row = F.xxhash64(id_of(), text_of())
-    spans = repeated_spans(docs.select(row.alias("row"), text_of().alias("text")))
+    spans = repeated_spans(docs.select(row.alias("row"), text_of().alias("text")), together)
     found, clip = free_name(docs, "spans"), StructType([
         StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()),
         StructField("kept_text", StringType()), StructField("kept_sha256", StringType())])

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triadic.llm.common import WORD, free_name, id_of, stored, text_of
+from triadic.llm.common import WORD, free_name, id_of, text_of
+from triadic.session import stored
+
+
+# Sets of draws that each source chooses from.
+DRAWS = 32
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeat: float = 3.0) -> DataFrame:
@@ -39,6 +44,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
     return levels.select("source", "source_size", F.least("cap", level * F.col("weight")).cast("double").alias("target"))
 
 
+def closest_draws(sizes: DataFrame, targets: DataFrame, draws: int = DRAWS) -> DataFrame:
+    """``(source, source_size, target, rate, draw)``: which of ``draws`` sets of draws brings each source closest to its target.
+
+    ``sizes`` has ``source, size, hash`` of every document.  One set scatters by
+    about a document's size times the root of their number, which is much for a
+    source with few documents.  All sets are summed up in one partial
+    aggregation, so a source never meets in one task.
+    """
+    key = F.struct("source")
+    rated = targets.select(key.alias("key"), "source_size", "target", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate"))
+    taken = [F.sum(F.col("size") * copies("rate", "hash", F.lit(i))).alias(f"taken_{i}") for i in range(draws)]
+    summed = sizes.select(key.alias("key"), "size", "hash").join(rated, "key").groupBy("key", "source_size", "target", "rate").agg(*taken)
+    distances = F.array(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), F.lit(i).alias("draw")) for i in range(draws)])
+    return summed.select("key.source", "source_size", "target", "rate", F.array_min(distances)["draw"].alias("draw"))
+
+
+def copies(rate: str | Column, row_hash: str | Column, draw: Column) -> Column:
+    """The whole part of ``rate``, plus one with probability equal to its fraction."""
+    rate, row_hash = (F.col(c) if isinstance(c, str) else c for c in (rate, row_hash))
+    chance = F.shiftrightunsigned(F.xxhash64(row_hash, draw), 11) / F.lit(float(2**53))
+    return F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
+
+
 def copies_per_document(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeat: float = 3.0,
                         seed: int = 20240501) -> DataFrame:
     """``docs`` with a struct column ``mix``: ``size, source_size, target, copies``.
@@ -46,37 +74,34 @@ def copies_per_document(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max
     ``size`` is the number of words.  A source's rate is ``target /
     source_size``; each of its documents is taken ``floor(rate)`` times, plus
     once more with probability equal to the fraction, drawn from a hash of the
-    seed, the id and the text.  Rows that agree in both are drawn alike.
-    Documents without words, and sources made of them, get no copies of
-    significance: their size is 0 and so is their target, hence 0 copies.
+    seed, the id and the text.  Rows that agree in both are drawn alike.  Of
+    several such sets of draws, each source takes the one that brings it
+    closest to its target.  Documents of a source without words get 0 copies.
 
     The word counts are summed per source before any row moves.  Documents
     then only look up their source's rate, so a source with most of the corpus
     is one row on one side of the join and is split on the other.
     """
     name = free_name(docs, "mix")
-    source = F.col("source").cast("string")
-    totals = docs.select(source.alias("source"), F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"))
-    targets = stored(source_targets(totals.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeat),
+    source, size = F.col("source").cast("string"), F.regexp_count(text_of(), F.lit(WORD)).cast("long")
+    row_hash = F.xxhash64(F.lit(seed), id_of(), text_of())
+    sizes = stored(docs.select(source.alias("source"), size.alias("size"), row_hash.alias("hash")), "document-sizes")
+    targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeat),
                      "source-targets")
-    rates = targets.select(F.struct(
-        F.struct("source").alias("key"), "source_size", "target",
-        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")).alias(free_name(docs, "rates")))
-    rate = F.col(rates.columns[0])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_of(), text_of()), 11) / F.lit(float(2**53))
-    copies = F.floor(rate["rate"]) + (draw < rate["rate"] - F.floor(rate["rate"])).cast("long")
-    return docs.join(rates, F.struct(source.alias("source")) == rate["key"]).select(
+    rates = stored(closest_draws(sizes, targets), "source-rates").select(
+        F.struct(F.struct("source").alias("key"), "source_size", "target", "rate", "draw").alias(free_name(docs, "rates")))
+    found = F.col(rates.columns[0])
+    return docs.join(rates, F.struct(source.alias("source")) == found["key"]).select(
         *[docs[f"`{c}`"] for c in docs.columns],
-        F.struct(F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"),
-                 rate["source_size"].alias("source_size"), rate["target"].alias("target"),
-                 copies.cast("long").alias("copies")).alias(name))
+        F.struct(size.alias("size"), found["source_size"].alias("source_size"), found["target"].alias("target"),
+                 copies(found["rate"], row_hash, found["draw"]).cast("long").alias("copies")).alias(name))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeat: float = 3.0,
                 seed: int = 20240501) -> DataFrame:
     """The mixed corpus: every document as often as its source's rate asks, with the columns of ``docs``."""
     mixed = copies_per_document(docs, weights, max_repeat, seed)
-    copies = F.col(mixed.columns[-1])["copies"]
+    taken = F.col(mixed.columns[-1])["copies"]
     turn = free_name(mixed, "turn")
-    return mixed.where(copies > 0).select("*", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(turn)).select(
+    return mixed.where(taken > 0).select("*", F.explode(F.sequence(F.lit(1).cast("long"), taken)).alias(turn)).select(
         *[F.col(f"`{c}`") for c in docs.columns])

@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triadic.llm.common import id_of, public_id, stored, text_of
+from triadic.llm.common import id_of, public_id, text_of
 from triadic.llm.token_ids import encoder
-from triadic.session import fresh_work_dir, shuffle_width
+from triadic.session import fresh_work_dir, shuffle_width, stored
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from triadic.llm.common import free_name, stored
-from triadic.session import fresh_work_dir, shuffle_width
+from triadic.llm.common import free_name
+from triadic.session import fresh_work_dir, shuffle_width, stored
 
 FILE_BYTES = 256_000_000
 # A longer record is cut into segments, so that readers never hold more of it at once.
