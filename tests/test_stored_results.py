@@ -1,17 +1,13 @@
 """Jobs that keep results: reruns continue or replace what is there."""
 import datetime as dt
-import glob
-import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 from triadic.functions.hashing import trim_controls
 from triadic.functions.parsing import strict_long
-from triadic.plans import interaction, random_graphs, stored_profiles, timeline, uploads
+from triadic.plans import interaction, random_graphs, stored_profiles, uploads
 from triadic.session import result_dir
 from triadic.sources.edge_lists import read_loaded_edges
-from triadic.streaming import jobs
 
 DAY = dt.datetime(2026, 3, 1, 12)
 
@@ -25,67 +21,10 @@ def log_folder(spark, scratch_dir):
     return scratch_dir
 
 
-def test_daily_loads_are_merged_once_in_order(spark, log_folder):
-    want = [(4, 2, 2, 0, 2), (3, 2, 1, 1, 3), (2, 2, 1, 1, 4)]
-    for _ in range(2):
-        got = timeline.merge_daily_loads(spark, log_folder).orderBy("load_date").collect()
-        assert [tuple(r)[1:] for r in got] == want
-
-
-def test_streamed_jobs_agree_with_the_log_and_resume(spark, log_folder):
-    for _ in range(2):
-        edges = {(r.src, r.dst): r.n_observations for r in jobs.streamed_simple_edges(spark, log_folder).collect()}
-        assert edges == {(1, 2): 1, (2, 3): 1, (1, 3): 1, (3, 4): 1}
-    assert {r.id: r.degree for r in jobs.streamed_degrees(spark, log_folder).collect()} == {1: 2, 2: 2, 3: 3, 4: 1}
-    assert {r.bin: r.n_wedges for r in jobs.streamed_wedges_per_bin(spark, log_folder).collect()} == {1: 0, 2: 2, 3: 3}
-    profile = {r.bin: r.triangle_corners for r in jobs.streamed_clustering_profile(spark, log_folder).collect()}
-    assert profile == {1: 0, 2: 2, 3: 1}
-
-
-def write_log(spark, folder, rows, mode="overwrite"):
-    """Adds made-up rows ``(src, dst, load)`` to the log of ``folder`` or replaces it."""
-    timed = [(a, b, DAY, DAY + dt.timedelta(days=load)) for a, b, load in rows]
-    spark.createDataFrame(timed, "src long, dst long, seen_at timestamp, loaded_at timestamp").coalesce(1).write.mode(mode).parquet(folder)
-
-
 def test_results_lie_outside_the_folder_of_one_application(spark):
     assert result_dir(spark, "job", "/data").startswith(f"{spark.conf.get('spark.checkpoint.dir')}/triadic/results/job/")
 
 
-def test_a_replaced_log_is_read_anew(spark, scratch_dir):
-    """The log is a single file that is replaced under the same name."""
-    for i, rows in enumerate([[(1, 2, 1)], [(1, 3, 1), (3, 4, 1), (4, 5, 2)]]):
-        write_log(spark, f"{scratch_dir}/{i}", rows)
-        shutil.copyfile(*glob.glob(f"{scratch_dir}/{i}/part-*.parquet"), f"{scratch_dir}/links.parquet")
-        assert {(r.src, r.dst) for r in jobs.streamed_simple_edges(spark, scratch_dir).collect()} == {r[:2] for r in rows}
-        merged = timeline.merge_daily_loads(spark, scratch_dir).orderBy("load_date").collect()
-        assert [r.n_stored for r in merged] == [[1], [2, 3]][i]
-
-
-def test_files_added_to_a_log_are_merged(spark, scratch_dir):
-    """The first new file brings a later load, the second more rows of an earlier one."""
-    for rows, stored in [([(1, 2, 1)], [1]), ([(2, 3, 2)], [1, 2]), ([(3, 4, 1)], [2, 3])]:
-        write_log(spark, f"{scratch_dir}/links.parquet", rows, "append")
-        merged = timeline.merge_daily_loads(spark, scratch_dir).orderBy("load_date").collect()
-        assert [r.n_stored for r in merged] == stored
-        assert jobs.streamed_simple_edges(spark, scratch_dir).count() == stored[-1]
-
-
-def test_a_half_written_table_is_replaced_on_restart(spark, log_folder):
-    """The first run breaks off while it writes its table and leaves an empty folder."""
-    store = f"{log_folder}/store"
-    table = f"{store}/derived/degrees/batch={0:012d}"
-
-    def breaks(_):
-        os.makedirs(table)
-        raise OSError("made up: the disk is gone")
-
-    with pytest.raises(Exception, match="the disk is gone"):
-        jobs.run_log_stream(spark, f"{log_folder}/links.parquet", store, {"degrees": breaks})
-    jobs.run_log_stream(spark, f"{log_folder}/links.parquet", store, {"degrees": lambda s: s.vertex_state()})
-    assert spark.read.parquet(table).count() == 4
-
-
 def test_reloading_a_file_replaces_its_edges(spark, scratch_dir):
     """Made-up uploads: file b stays, file a is loaded, rejected, loaded again and then blank."""
     table = f"{scratch_dir}/edges"

@@ -30,11 +30,12 @@ def bin_degrees(degree_table: DataFrame, tau: int = 1000, omega: float = 2) -> D
 
 def wedges_per_bin(edges: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
     """``(bin, n_vertices, n_wedges)`` for every bin that has vertices."""
-    return _bin_totals(bin_degrees(degrees(edges, by), tau, omega), by)
+    return bin_totals(degrees(edges, by), tau, omega, by)
 
 
-def _bin_totals(binned: DataFrame, by: Sequence[str]) -> DataFrame:
-    return binned.groupBy(*by, "bin").agg(
+def bin_totals(degree_table: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
+    """``(bin, n_vertices, n_wedges)`` from an ``(id, degree)`` table."""
+    return bin_degrees(degree_table, tau, omega).groupBy(*by, "bin").agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.sum(wedge_count("degree")).alias("n_wedges"),
     )

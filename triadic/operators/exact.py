@@ -98,8 +98,11 @@ def local_clustering(edges: DataFrame, by: Sequence[str] = (), degree_table: Dat
     deg = degree_table if degree_table is not None else degrees(edges, by)
     corners = _corner_counts(triangles(edges, deg, by), by)
     t = deg.join(corners, [*by, "id"], "left").withColumn("triangles", F.coalesce("triangles", F.lit(0).cast("long")))
-    coeff = F.when(F.col("degree") >= 2, F.col("triangles").cast("double") / wedge_count("degree").cast("double"))
-    return t.select(*by, "id", "degree", "triangles", coeff.alias("coeff"))
+    return t.select(*by, "id", "degree", "triangles", _local_coefficient().alias("coeff"))
+
+
+def _local_coefficient() -> Column:
+    return F.when(F.col("degree") >= 2, F.col("triangles").cast("double") / wedge_count("degree").cast("double"))
 
 
 def clustering_ranks(local: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
@@ -137,10 +140,14 @@ def exact_clustering_profile(edges: DataFrame, tau: int = 1000, omega: float = 2
     the wedge-sampling estimate measures.  ``triangle_corners`` counts a
     triangle once per corner in the bin, so summing it over bins gives 3T.
     """
-    local = local_clustering(edges, by, degree_table).withColumn("bin", degree_bin("degree", tau, omega))
-    per_bin = local.groupBy(*by, "bin").agg(
+    return profile_of(local_clustering(edges, by, degree_table), tau, omega, by)
+
+
+def profile_of(vertex_counts: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
+    """The clustering profile of vertices with known ``degree`` and ``triangles``, see ``exact_clustering_profile``."""
+    per_bin = vertex_counts.groupBy(*by, degree_bin("degree", tau, omega).alias("bin")).agg(
         F.count(F.lit(1)).alias("n_vertices"),
-        F.avg("coeff").alias("coeff"),
+        F.avg(_local_coefficient()).alias("coeff"),
         F.sum("triangles").alias("triangle_corners"),
         F.sum(wedge_count("degree")).alias("n_wedges"),
     )

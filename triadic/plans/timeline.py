@@ -7,8 +7,6 @@ later).  All dates are UTC calendar dates.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from triadic.operators import exact
 from triadic.operators.history import profile_history
 from triadic.plans import OMEGA, TAU
 from triadic.plans.interaction import links
-from triadic.session import materialize, result_dir
-from triadic.sources.tables import table_path
+from triadic.session import fresh_work_dir, materialize
+from triadic.sources.edge_lists import written_table
 
 # Rows loaded this many days or more after the interaction are late.
 LATE_AFTER_DAYS = 2
@@ -101,37 +99,39 @@ def daily_clustering_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profile_history(materialize(edge_days(spark, folder)), TAU, OMEGA)
 
 
-def merge_daily_loads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Merges each daily load into a stored simple-edge table, in load-date order.
-
-    The store is a log of observation deltas, one folder per merged load date
-    holding the ``(src, dst, seen_at)`` observations that load added.  The
-    edge table is the store grouped by pair (earliest ``first_seen``, latest
-    ``last_seen``, observation count).  A load whose folder is already
-    committed is skipped, so rerunning a merged batch changes nothing.  Without
-    a given ``store``, the job's own is used; it starts over when files read
-    earlier have changed, or new ones bring rows for dates already merged.
-    Returns one row per load date with what the merge added.
+def merge_loads(rows: DataFrame, store: str) -> DataFrame:
+    """Merges log rows into the edge table at ``store`` and returns its contacts ``(src, dst, seen_at, load_date)``.
+
+    Each load date is a partition with its distinct contacts.  Merging a load
+    again replaces its partition, so a rerun changes nothing.  All loads given
+    are merged by one job; the order of loads is that of their dates.
     """
-    from triadic.streaming.store import EdgeStore, store_of_log
+    _valid_pairs(rows).select("src", "dst", "seen_at", utc_date("loaded_at").alias("load_date")).distinct().write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(store)
+    return written_table(rows.sparkSession, store, "src long, dst long, seen_at timestamp, load_date date")
 
-    raw = links(spark, folder)
 
-    def nothing_added(path: str) -> bool:
-        """Whether the log still has as many rows up to the last merged date as were merged."""
-        n_merged, last = EdgeStore(spark, path).reports().agg(F.sum("n_rows"), F.max(F.col("batch").cast("date"))).first()
-        return last is None or raw.where(utc_date("loaded_at") <= F.lit(last)).count() == n_merged
-
-    store = store or store_of_log(spark, result_dir(spark, "edge-store", folder), table_path(folder, "links"), nothing_added)
-    target = EdgeStore(spark, store, track_vertices=False)
-    merged = target.committed()
-    days = raw.select(F.unix_date(utc_date("loaded_at")).alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()
-    for row in days:
-        name = (datetime.date(1970, 1, 1) + datetime.timedelta(row.day)).isoformat()
-        if name not in merged:
-            # A range of the stored column, so that the scan skips other loads' row groups.
-            start, end = (F.timestamp_micros(F.lit((row.day + i) * 86_400_000_000)) for i in (0, 1))
-            target.merge(raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), name)
-    return target.reports().select(
-        F.col("batch").cast("date").alias("load_date"), "n_rows", "n_edges", "n_new", "n_known", "n_stored"
-    )
+def merged_edges(contacts: DataFrame) -> DataFrame:
+    """The stored simple edges: ``(src, dst, first_seen, last_seen, n_observations)``."""
+    return contacts.select("src", "dst", "seen_at").distinct().groupBy("src", "dst").agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"), F.count(F.lit(1)).alias("n_observations"))
+
+
+def merge_daily_loads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merges the daily loads of the log into a stored edge table and reports what each load added.
+
+    Without a ``store`` a new one is begun.  A pair is new in the earliest load
+    that brings it.  Returns ``load_date, n_rows, n_edges, n_new, n_known,
+    n_stored``, one row per load date of the log.
+    """
+    raw = links(spark, folder)
+    contacts = merge_loads(raw, store or fresh_work_dir(spark, "merged-loads"))
+    dates = contacts.groupBy("src", "dst").agg(F.collect_set("load_date").alias("dates"))
+    added = dates.select(F.explode("dates").alias("load_date"), F.array_min("dates").alias("first")).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("n_edges"), F.count_if(F.col("first") == F.col("load_date")).alias("n_new"))
+    loads = raw.groupBy(utc_date("loaded_at").alias("load_date")).agg(F.count(F.lit(1)).alias("n_rows")).where("load_date IS NOT NULL")
+    # One row per load date from here on.
+    counts = loads.join(added, "load_date", "left").fillna(0)
+    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select("load_date", "n_rows", "n_edges", "n_new", (F.col("n_edges") - F.col("n_new")).alias("n_known"),
+                         F.sum("n_new").over(so_far).alias("n_stored"))
