@@ -5,12 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triadic.llm import web_archives
+from triadic.llm import token_files, web_archives
 from triadic.llm.jobs import page_payloads
 from triadic.llm.pattern_packing import pack_documents, plan_sequences
-from triadic.llm.token_files import SequenceFile, read_token_files, write_token_files
+from triadic.llm.token_files import SequenceFile, id_type, read_token_files, write_token_files
 from triadic.llm.token_ids import WordEncoder, send_tokenizer
 
 NO_ID = 2**63 - 1
@@ -50,6 +51,20 @@ def test_token_files_round_trip(odd_documents, no_documents, tokenizer, token_id
     assert read_token_files(write_token_files(no_documents, tokenizer)).count() == 0
 
 
+def test_ids_of_any_vocabulary_fit():
+    assert [id_type(n) for n in (1, 49_407, 65_535, 65_536, 200_000)] == ["uint16"] * 3 + ["uint32"] * 2
+
+
+def test_files_are_read_back_in_slices(corpus_spark, tokenizer, monkeypatch):
+    docs = corpus_spark.range(2**53, 2**53 + 300).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 90).cast("int")).alias("text"))
+    index = write_token_files(docs, tokenizer, length=64)
+    monkeypatch.setattr(token_files, "SLICE_IDS", 500)
+    got = read_token_files(index).select("doc_id", "start", F.octet_length("ids").alias("size")).orderBy("doc_id").collect()
+    sizes = [r.doc_id % 90 + 1 for r in got]
+    assert [r.doc_id for r in got] == list(range(2**53, 2**53 + 300)) and [r["size"] for r in got] == [4 * n for n in sizes]
+    assert [r.start for r in got] == [sum(sizes[:i]) for i in range(300)]
+
+
 def test_packed_documents_fill_sequences_without_gaps(odd_documents, no_documents, tokenizer, token_ids):
     placed = pack_documents(odd_documents, tokenizer).collect()
     want = []

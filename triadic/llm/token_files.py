@@ -26,6 +26,8 @@ from triadic.session import fresh_work_dir, shuffle_width, stored
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
+# Ids that are handed to Spark together when documents are read back.
+SLICE_IDS = 4_000_000
 
 
 class SequenceWriter:
@@ -85,8 +87,12 @@ class SequenceFile:
         return np.concatenate(parts) if parts else np.empty(0, "uint16")
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENCE_LENGTH,
-                      dtype: str = "uint16") -> DataFrame:
+def id_type(largest: int) -> str:
+    """The smallest unsigned type that holds all ids up to ``largest``."""
+    return np.min_scalar_type(max(largest, 256)).name
+
+
+def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Writes the ids of all documents in ascending ``doc_id`` order and returns their index.
 
     ``tokenizer`` names a file sent by ``send_tokenizer``; every document ends
@@ -104,12 +110,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 1, length:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, out, at = TaskContext.get().partitionId(), None, 0
         uri = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        words, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        dtype = id_type(max(end_id, *words.tokenizer.get_vocab(with_added_tokens=True).values()))
         for rows in batches:
             lengths = []
             for text in rows["text"]:
                 out = out or SequenceWriter(uri, length, dtype)
-                ids = np.frombuffer(encode(text) + end, "<u4")
+                ids = np.frombuffer(words.encode(text) + end, "<u4")
                 out.add(ids)
                 lengths.append(len(ids))
             ends = at + np.cumsum(lengths, dtype="int64")
@@ -131,13 +138,22 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 1, length:
 def read_token_files(index: DataFrame) -> DataFrame:
     """The documents of an index with their ids read from the files.
 
-    Adds ``ids``: little-endian unsigned 32-bit integers, as binary.
+    Adds ``ids``: little-endian unsigned 32-bit integers, as binary.  Files are
+    read a slice at a time, and a large one by several tasks.
     """
 
-    def read(rows: pd.DataFrame) -> pd.DataFrame:
-        file = SequenceFile(rows["file"].iloc[0])
-        spans = zip(rows["file_start"], rows["n_tokens"])
-        return rows.assign(ids=[file.ids(start, start + n).astype("<u4").tobytes() for start, n in spans])
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, file = None, None
+        for rows in batches:
+            part = (rows["n_tokens"].cumsum() - 1) // SLICE_IDS
+            for _, some in rows.groupby([part, "file"], sort=False):
+                if some["file"].iloc[0] != name:
+                    name = some["file"].iloc[0]
+                    file = SequenceFile(name)
+                spans = zip(some["file_start"], some["n_tokens"])
+                yield some.assign(ids=[file.ids(start, start + n).astype("<u4").tobytes() for start, n in spans])
 
     schema = "doc_id long, start long, n_tokens long, file string, file_start long, ids binary"
-    return index.repartition(shuffle_width(index.sparkSession), "file").groupBy("file").applyInPandas(read, schema)
+    # Missing ids travel as a number: pandas would turn a column with nulls into floating point.
+    placed = index.withColumn("doc_id", id_of()).repartitionByRange(shuffle_width(index.sparkSession), "file", "file_start").sortWithinPartitions("file", "file_start")
+    return placed.mapInPandas(read, schema).withColumn("doc_id", public_id("doc_id"))
