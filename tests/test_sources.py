@@ -100,3 +100,14 @@ def test_generator_plan_has_no_cartesian_product(spark):
     plan = generate.erdos_renyi(req)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert generate.erdos_renyi(req).where(F.col("src") >= F.col("dst")).count() == 0
+
+
+def test_sparse_graphs_take_work_in_proportion_to_their_edges(spark):
+    """Half a million edges among half a trillion pairs; ends spread evenly over the ids."""
+    n, p = 1_000_000, 0.000001
+    g = generate.erdos_renyi(requests(spark, [(1, n, p, 9)]))
+    got = g.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("src", "dst").alias("d"), F.avg("dst").alias("dst"), F.bool_and(F.col("src") < F.col("dst")).alias("up"),
+                F.max("dst").alias("most")).first()
+    mean = p * n * (n + 1) / 2
+    assert abs(got.n - mean) < 5 * mean**0.5 and got.d == got.n and got.up and got.most <= n
+    assert abs(got.dst - n * 2 / 3) < 0.01 * n
