@@ -16,7 +16,10 @@ WITH edges AS (
     SELECT day, coalesce(triangles, 0) AS triangles, degree * (degree - 1) // 2 AS wedges,
         CASE WHEN degree < 1000 THEN degree ELSE CAST(floor(ln(1 + (degree - 1000) / ln(2))) AS BIGINT) + 1000 END AS bin
     FROM degrees LEFT JOIN triangles USING (day, id)
+), alike AS (
+    -- Vertices with as many wedges share a denominator, so their coefficients add up exactly.
+    SELECT day, bin, wedges, count(*) AS n, sum(triangles) AS triangles FROM vertices GROUP BY ALL
 )
-SELECT day, bin, count(*) AS n_vertices, avg(triangles / nullif(wedges, 0)) AS coeff,
-    CAST(sum(triangles) AS BIGINT) AS triangle_corners, sum(triangles) / nullif(sum(wedges), 0) AS weighted_coeff
-FROM vertices GROUP BY day, bin
+SELECT day, bin, CAST(sum(n) AS BIGINT) AS n_vertices, sum(triangles / nullif(wedges, 0)) / sum(n) FILTER (wedges > 0) AS coeff,
+    CAST(sum(triangles) AS BIGINT) AS triangle_corners, sum(triangles) / nullif(sum(wedges * n), 0) AS weighted_coeff
+FROM alike GROUP BY day, bin
