@@ -60,3 +60,13 @@ def test_random_graph_timings_report_every_request(spark, scratch_dir):
 def test_only_the_very_ends_of_a_text_are_trimmed(spark):
     row = spark.range(1).select(trim_controls(F.lit(" abc \u0085")).alias("kept"), strict_long(F.lit("2\n")).alias("number")).first()
     assert row.kept == "abc \u0085" and row.number is None
+
+
+def test_rejected_files_are_reported_beside_the_estimates(spark, scratch_dir):
+    """Made-up uploads: a triangle, and a file whose second line is no edge."""
+    lines = [("a", 1, "1,2"), ("a", 2, "2,3"), ("a", 3, "3,1"), ("b", 1, "1,2"), ("b", 2, "one,two")]
+    spark.createDataFrame(lines, "file_id string, line_no long, line string").write.parquet(f"{scratch_dir}/edge_lines.parquet")
+    found = uploads.uploaded_file_triangle_estimates(spark, scratch_dir, f"{scratch_dir}/outcomes").collect()
+    assert [tuple(r) for r in found] == [("a", 3, 1)]
+    outcomes = {r.file_id: (r.status, r.first_bad_line) for r in spark.read.parquet(f"{scratch_dir}/outcomes").collect()}
+    assert outcomes["a"] == ("loaded", None) and outcomes["b"] == ("rejected", 2)

@@ -55,18 +55,24 @@ def load_uploaded_edge_files(spark: SparkSession, folder: str, out: str | None =
 
 
 def uploaded_graphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(simple graphs keyed by file_id, accepted file ids)``."""
+    """``(simple graphs keyed by file_id, outcome of every file)``."""
     parsed = _parsed(spark, folder)
     outcomes = edge_lists.file_outcomes(parsed)
-    accepted = outcomes.where(F.col("status") == "loaded").select("file_id")
     raw = edge_lists.accepted_edges(parsed, outcomes)
     deduped = edges.drop_reciprocal_edges(raw, by=BY)
-    return materialize(edges.simplify(deduped, by=BY)), accepted
+    return materialize(edges.simplify(deduped, by=BY)), outcomes
 
 
-def uploaded_file_triangle_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per accepted file: simple edge count and estimated triangles (rounded)."""
-    g, accepted = uploaded_graphs(spark, folder)
+def uploaded_file_triangle_estimates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per accepted file: simple edge count and estimated triangles (rounded).
+
+    The outcome of every file, with the first bad line of rejected ones, is
+    written as a table to ``out`` (a new folder by default).
+    """
+    g, outcomes = uploaded_graphs(spark, folder)
+    target = out or fresh_work_dir(spark, "uploaded-file-outcomes")
+    outcomes.write.parquet(target)
+    accepted = spark.read.parquet(target).where("status = 'loaded'").select("file_id")
     est, bins = estimate.binned_estimates(g, K, TAU, OMEGA, SEED, BY)
     glob = estimate.global_from_estimates(est.drop("seed"), bins, BY)
     n_edges = g.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_edges"))
