@@ -4,9 +4,11 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from triadic.llm import exact_copies
+from triadic.llm import near_copies as near_copies_module
 from triadic.llm.exact_copies import bucket_directory
 from triadic.llm.near_copies import BANDS, ROWS, bucket_links, minima, near_copies, shingles
 
@@ -119,13 +121,34 @@ def test_large_buckets_are_compared_whole():
     """In random order of ids, what looks alike is connected, and nothing else."""
     random.seed(6)
     kinds = [np.random.default_rng(i).integers(0, 2**63, 3) for i in range(40)]
-    rows = [(key, 0, 0, doc, kinds[random.randrange(40)]) for key in (5, 6) for doc in range(300)]
-    links = bucket_links(pd.DataFrame(rows, columns=["key", "low", "high", "doc", "bits"]))
+    rows = [(key, 0, 0, doc, 9, kinds[random.randrange(40)]) for key in (5, 6) for doc in range(300)]
+    links = bucket_links(pd.DataFrame(rows, columns=["key", "low", "high", "doc", "n", "bits"]), 80)
     first = {}
-    want = sorted((doc, first[key, *bits]) for key, _, _, doc, bits in rows if first.setdefault((key, *bits), doc) != doc)
+    want = sorted((doc, first[key, *bits]) for key, _, _, doc, _, bits in rows if first.setdefault((key, *bits), doc) != doc)
     assert sorted(links.itertuples(index=False, name=None)) == want
 
 
+@pytest.mark.parametrize("percent", [85, 100])
+def test_overfull_groups_are_taken_apart_by_size(corpus_spark, monkeypatch, percent):
+    """Beginnings of one text, each a little longer than the one before: every group holds many sizes and overflows its blocks."""
+    monkeypatch.setattr(near_copies_module, "BLOCK_MEMBERS", 4)
+    monkeypatch.setattr(near_copies_module, "BLOCK_DOCUMENTS", 3)
+    words = [f"w{i}" for i in range(400)]
+    lengths = [17, 20, 34, 40, 41, *range(60, 90, 3), *range(120, 400, 23)]
+    rows = [(doc, " ".join(words[:n])) for doc, n in enumerate(lengths)]
+    docs = corpus_spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_copies(docs, 1, percent).collect())) == expected_groups(rows, 1, percent)
+
+
+def test_large_groups_are_copied_to_few_blocks(corpus_spark):
+    """Of 100,000 sets of mixed sizes in one group, each meets only sets of like size."""
+    members = corpus_spark.range(100_000).select(
+        F.col("id").alias("doc"), F.lit(1).alias("key"), F.exp(F.col("id") % 1000 / 1000 * 7 + 2).alias("n")).select(
+        "doc", "key", near_copies_module.size_class(80).alias("size"), F.lit(1 / 1024).alias("load"))
+    copies = near_copies_module.in_block_pairs(near_copies_module.meeting(members, near_copies_module.group_loads(members))).count()
+    assert copies < 20 * 100_000
+
+
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
     got = near_copies(odd_documents, 3, 85).collect()
     assert len(got) == odd_documents.count()

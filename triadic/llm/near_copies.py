@@ -3,7 +3,7 @@
 1. Each distinct set of word shingles gets ``BANDS * ROWS`` minima.  Bands of
    them become bucket keys; of every minimum only the lowest two bits are kept,
    packed into integers.
-2. All members of a bucket meet each other, large buckets in blocks.  Their
+2. Members of a bucket meet each other, large buckets in blocks.  Their
    packed bits are compared by counting equal pairs, corrected for chance
    agreement.  Pairs that look at least half alike connect documents to
    families.  Frequent passages fill buckets with unlike documents, so no
@@ -11,6 +11,9 @@
 3. Inside a family the full shingle sets are compared exactly, in blocks of
    bounded size, and confirmed links form the result's components.
 
+A set can only be linked with one of similar size.  Buckets and families that
+overflow a block are therefore taken apart by size first, see ``meeting``.
+
 Two sets at similarity 0.8 miss each other in all bands with probability
 ``(1 - 0.8^4)^24``, about 4 in a million; at 0.85 it is 2 in 100 million.
 """
@@ -18,12 +21,13 @@ Two sets at similarity 0.8 miss each other in all bands with probability
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -102,21 +106,23 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agreeing - 0.25) / 0.75
 
 
-def bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
+def bucket_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links of whole buckets or pairs of blocks (``key, low, high``), as few as connect what looks alike.
 
     Every member is compared with the next one of its bucket, then with the one
     after that, and so on, for all buckets at once.  Pairs that are connected
-    already are passed over.
+    already are passed over, and so are those whose sizes ``n`` are too far
+    apart for a similarity of ``percent``.
     """
     rows = rows.sort_values(["key", "low", "high", "doc"])
     bucket = rows.groupby(["key", "low", "high"]).ngroup().to_numpy()
     last = np.searchsorted(bucket, bucket, side="right") - 1
-    doc, bits = rows["doc"].to_numpy(), np.stack(rows["bits"].to_list()).view(np.uint64)
+    doc, size, bits = rows["doc"].to_numpy(), rows["n"].to_numpy(), np.stack(rows["bits"].to_list()).view(np.uint64)
     # The first row of each row's component; rows are in the order of their ids.
     home, at, step = np.arange(len(rows)), np.arange(len(rows)), 1
     while len(at := at[at + step <= last[at]]):
         new = at[home[at] != home[at + step]]
+        new = new[100 * np.minimum(size[new], size[new + step]) >= percent * np.maximum(size[new], size[new + step])]
         new = new[estimated_similarity(bits[new], bits[new + step]) >= FAMILY_SIMILARITY]
         while len(new := new[home[new] != home[new + step]]):
             a, b = home[new], home[new + step]
@@ -161,11 +167,48 @@ def family_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def size_class(percent: int) -> Column:
+    """A number for the set size ``n``; sets that can be linked have the same number or neighbouring ones."""
+    # A little wider than the largest ratio of two linked sizes, so that rounding can't part them.
+    return F.floor(F.log("n") / math.log(101 / percent)).cast("int")
+
+
+def group_loads(members: DataFrame) -> DataFrame:
+    """``(key, n, loads)`` of every group of at least two members.
+
+    Each member fills the part ``load`` of a block.  Groups that need more than
+    one block have in ``loads`` how many each of their size classes fills.
+    """
+    groups = stored(members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("load")).where("n > 1"), "groups")
+    classes = members.join(groups.where("load > 1").select("key"), "key").groupBy("key", "size").agg(F.sum("load").alias("load"))
+    loads = classes.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("size", "load"))).alias("loads"))
+    return stored(groups.join(loads, "key", "left").select("key", "n", "loads"), "group-loads")
+
+
+def meeting(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` that belong to ``groups``, with the ``parts`` of the group in which they meet others.
+
+    A group that fits in a block is one part.  A larger one has a part for every
+    two neighbouring size classes, so each member is in two parts and meets
+    there all that it can be linked with.
+    """
+    def filled(size: Column) -> Column:
+        return F.coalesce(F.try_element_at("loads", size), F.lit(0.0))
+
+    def part(size: Column) -> Column:
+        return F.struct(size.alias("part"), F.greatest(F.ceil(filled(size) + filled(size + 1)), F.lit(1)).cast("int").alias("blocks"))
+
+    whole = F.array(F.struct(F.lit(-2).alias("part"), F.lit(1).alias("blocks")))
+    parts = F.when(F.col("loads").isNull(), whole).otherwise(F.array(part(F.col("size") - 1), part(F.col("size"))))
+    return members.join(groups.select("key", "loads"), "key").withColumn("parts", parts).drop("loads", "load", "size")
+
+
 def in_block_pairs(members: DataFrame) -> DataFrame:
-    """Deals members out to ``blocks`` blocks and repeats each for every pair ``low, high`` of blocks with its own."""
+    """Deals the members of each part out to its blocks and repeats each for every pair ``low, high`` of blocks with its own."""
+    placed = members.select(*[c for c in members.columns if c != "parts"], F.inline("parts"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    spread = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return spread.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other")
+    spread = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return spread.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "blocks")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,25 +238,24 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = stored(sketches.where("n > 0").groupBy("d1", "d2").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "shingle-sets")
 
-    members = sets.select("doc", F.explode("bands").alias("key"))
-    buckets = stored(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "key", "n", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")), "buckets")
-    n_rows = buckets.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
-    met = members.join(buckets, "key").select("doc", "key", "blocks").join(sets.select("doc", "bits"), "doc")
-    pairs = in_block_pairs(met)
-    group = F.pmod(F.xxhash64("key", "low", "high"), F.lit(n_rows // GROUP_ROWS + 1))
-    alike = pairs.select("key", "low", "high", "doc", "bits", group.alias("group")).groupBy("group").applyInPandas(
-        bucket_links, "a long, b long")
+    size = size_class(percent).alias("size")
+    members = sets.select("doc", size, F.lit(1 / BLOCK_MEMBERS).alias("load"), F.explode("bands").alias("key"))
+    buckets = group_loads(members)
+    fullest = F.coalesce(F.array_max(F.map_values("loads")), F.lit(0.0))
+    n_rows = buckets.agg(F.sum(F.col("n") * (1 + F.ceil(4 * fullest)))).first()[0] or 0
+    pairs = in_block_pairs(meeting(members, buckets).join(sets.select("doc", "n", "bits"), "doc"))
+    group = F.pmod(F.xxhash64("key", "part", "low", "high"), F.lit(n_rows // GROUP_ROWS + 1))
+    alike = pairs.select(F.xxhash64("key", "part").alias("key"), "low", "high", "doc", "n", "bits", group.alias("group")).groupBy(
+        "group").applyInPandas(lambda rows: bucket_links(rows, percent), "a long, b long")
     families = connected_components(alike)
 
-    sized = families.join(sets.select(F.col("doc").alias("node"), "n"), "node")
-    blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    places = stored(families.join(blocks, "component").select(F.col("node").alias("doc"), F.col("component").alias("family"), "blocks"),
-                    "families")
+    load = F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.col("n") / BLOCK_SHINGLES).alias("load")
+    relatives = families.join(sets.select(F.col("doc").alias("node"), "n"), "node").select(
+        F.col("node").alias("doc"), F.col("component").alias("key"), size, load)
+    places = stored(meeting(relatives, group_loads(relatives)), "families")
     items = (docs.select(id_of().alias("doc"), text_of().alias("text")).join(places.hint("shuffle_hash"), "doc")
-             .select("doc", "family", "blocks", F.pandas_udf(hashed, ArrayType(LongType()))("text").alias("items")))
-    links = in_block_pairs(items).groupBy("family", "low", "high").applyInPandas(
+             .select("doc", "key", "parts", F.pandas_udf(hashed, ArrayType(LongType()))("text").alias("items")))
+    links = in_block_pairs(items).groupBy("key", "part", "low", "high").applyInPandas(
         lambda rows: family_links(rows, percent), "a long, b long")
     components = connected_components(links)
 
