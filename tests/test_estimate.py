@@ -139,6 +139,37 @@ def test_a_hub_is_ranked_by_many_tasks(spark):
     assert len(sampling.sample_wedges(star).collect()) == 10_000
 
 
+def test_drawn_wedges_are_not_shuffled(spark):
+    """Pairs are read where the center's neighbours lie: nothing is dealt out after the samples are expanded."""
+    g = df(spark, hub_graph())
+    drawn = sampling.draw_wedges(g, triadic.degrees(g), 50, 5, 2, [1, 2], ())
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode(sequence(")]
+
+
+def test_hubs_and_listed_centers_draw_the_same_wedges(spark, monkeypatch):
+    g = df(spark, hub_graph())
+
+    def drawn():
+        return sorted(sampling.draw_wedges(g, triadic.degrees(g), 50, 5, 2, 1, ()).collect())
+
+    listed = drawn()
+    monkeypatch.setattr(sampling, "LISTED_NEIGHBORS", 6)
+    assert listed and drawn() == listed
+
+
+def test_hubs_are_ranked_once_for_all_seeds(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "LISTED_NEIGHBORS", 6)
+    ranked = []
+    rank = sampling.rank_neighbors
+    monkeypatch.setattr(sampling, "rank_neighbors", lambda *args: ranked.append(rank(*args)) or ranked[-1])
+    g = df(spark, hub_graph())
+    deg = triadic.degrees(g)
+    wedges = sampling.draw_wedges(g, deg, 50, 5, 2, list(range(1, 9)), ()).collect()
+    assert len({r.seed for r in wedges}) == 8 and len(set(wedges)) == len(wedges)
+    assert ranked[0].count() == deg.where("degree > 6").agg(F.sum("degree")).first()[0]
+
+
 def test_quotas_of_huge_bins_round_up_as_often_as_they_should(spark):
     """Three vertices of degree 200 million share 10,000 samples: 3333 each, and 3334 in a third of the draws."""
     table = spark.createDataFrame([(i, 200_000_000) for i in range(3)], "id long, degree long")

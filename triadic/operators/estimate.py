@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from triadic.functions.binning import degree_bin
 from triadic.operators.degree import degrees
-from triadic.operators.sampling import _seed_column, bin_wedge_totals, close_wedges, draw_wedges
+from triadic.operators.sampling import _seed_column, bin_wedge_totals, draw_wedges, edge_triplets
+from triadic.session import materialize
 
 
 def tally_wedges(checked: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
@@ -69,10 +70,20 @@ def with_error_bound(estimates: DataFrame, delta: float = 0.01) -> DataFrame:
 
 def binned_estimates(edges: DataFrame, k: int, tau: int, omega: float, seeds: int | Sequence[int],
                      by: Sequence[str], degree_table: DataFrame | None = None):
-    """``(estimates, bins)``: per-(seed, bin) estimates and the bin wedge totals."""
-    deg = degree_table if degree_table is not None else degrees(edges, by)
+    """``(estimates, bins)``: per-(seed, bin) estimates and the bin wedge totals.
+
+    A ``degree_table`` is read by many branches and should be a stored one.
+    Only closed wedges are counted by the bins of their outer vertices.  Those
+    degrees come with the closing edge, so a drawn wedge is shuffled once.
+    """
+    deg = degree_table if degree_table is not None else materialize(degrees(edges, by))
     bins = bin_wedge_totals(deg, tau, omega, by)
-    checked = close_wedges(draw_wedges(edges, deg, k, tau, omega, seeds, by), edges, tau, omega, by)
+    wedges = draw_wedges(edges, deg, k, tau, omega, seeds, by).select(
+        *by, "seed", "v1", "v2", degree_bin("center_degree", tau, omega).alias("bin"))
+    closing = edge_triplets(edges, deg, by).select(
+        *by, F.col("src").alias("v1"), F.col("dst").alias("v2"), F.col("src_degree").alias("v1_degree"),
+        F.col("dst_degree").alias("v2_degree"), F.lit(True).alias("closed"))
+    checked = wedges.join(closing.hint("shuffle_hash"), [*by, "v1", "v2"], "left").withColumn("closed", F.coalesce("closed", F.lit(False)))
     return estimate_by_bin(tally_wedges(checked, tau, omega, by), bins, by), bins
 
 
