@@ -1,7 +1,9 @@
 import datetime as dt
 import random
 
-from triadic.operators.contacts import rolling_contacts, trios_within
+import pytest
+from triadic.operators import contacts as operators
+from triadic.operators.contacts import degrees_at_contact, rolling_contacts, trios_within
 
 START = dt.datetime(2026, 3, 1)
 
@@ -30,3 +32,25 @@ def test_rolling_counts_stay_within_their_error(spark):
     off = [abs(got[k] - n) > max(1, 0.05 * n) for k, n in want.items()]
     assert sum(off) <= 0.01 * len(off) and all(abs(got[k] - n) <= max(2, 0.15 * n) for k, n in want.items())
     assert max(want.values()) > 2000
+
+
+@pytest.mark.parametrize("busy_rows", [20, 10**6])
+def test_degrees_before_each_contact(spark, monkeypatch, busy_rows):
+    """Made-up log with a busy account, equal moments, self-loops and missing ends, against counting contacts one by one."""
+    monkeypatch.setattr(operators, "BUSY_ROWS", busy_rows)
+    random.seed(5)
+    rows = [(random.choice([0, random.randrange(12)]), random.choice([None, *range(12)]), START + dt.timedelta(minutes=20 * random.randrange(60)))
+            for _ in range(150)]
+
+    def degree(i, at):
+        return None if i is None else len({a + b - i for a, b, t in rows if b is not None and a != b and i in (a, b) and t < at})
+
+    found = degrees_at_contact(spark.createDataFrame(rows, "src long, dst long, seen_at timestamp"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(str((a, b, t, degree(a, t), degree(b, t))) for a, b, t in rows)
+
+
+def test_each_end_of_a_row_is_shuffled_once(spark):
+    """The log goes to its first ends, then to its second ones; no table of moments is looked up."""
+    log = spark.createDataFrame([(1, 2, START)], "src long, dst long, seen_at timestamp")
+    plan = degrees_at_contact(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window ") == 2 and "contact-moments" not in plan

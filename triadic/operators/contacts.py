@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triadic.operators.exact import triangles
-from triadic.session import stored
+from triadic.session import materialize, stored
 
+# Accounts with more rows than this are spread over many tasks.
+BUSY_ROWS = 100_000
 PATTERNS = ("030T", "030C", "120D", "120U", "120C", "210", "300")
 
 
@@ -21,24 +23,32 @@ def degrees_at_contact(log: DataFrame) -> DataFrame:
     """``log`` with ``src_degree`` and ``dst_degree``: each account's distinct contacts before the row's ``seen_at``.
 
     A degree is null where the account is.  Every row stays one row.  An
-    account's degree is worked out once for each moment at which it occurs: the
-    total of its earlier hours, and a running sum within the hour.  So the
-    busiest account is spread over as many groups as it has active hours.
+    account's first contacts are counted in one running sum with its rows, so
+    each row is shuffled once per end.  Accounts with more than ``BUSY_ROWS``
+    rows are summed hour by hour, by many tasks, and get the total of their
+    earlier hours.
     """
-    first = contact_pairs(log).groupBy("src", "dst").agg(F.min("seen_at").alias("at"))
-    gained = first.select(F.explode(F.array("src", "dst")).alias("id"), "at", F.lit(1).alias("gained"))
-    asked = log.select(F.explode(F.array("src", "dst")).alias("id"), F.col("seen_at").alias("at"), F.lit(0).alias("gained")).where("id IS NOT NULL")
-    moments = stored(gained.unionByName(asked).groupBy("id", "at").agg(F.sum("gained").alias("gained")).withColumn(
-        "hour", F.date_trunc("hour", "at")), "contact-moments")
-    before = Window.partitionBy("id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = moments.groupBy("id", "hour").agg(F.sum("gained").alias("n")).select("id", "hour", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("so_far"))
-    within = Window.partitionBy("id", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    known = moments.withColumn("in_hour", F.coalesce(F.sum("gained").over(within), F.lit(0))).join(hours, ["id", "hour"]).select(
-        "id", "at", (F.col("so_far") + F.col("in_hour")).alias("degree"))
+    first = contact_pairs(log).groupBy("src", "dst").agg(F.min("seen_at").alias("seen_at"))
+    gained = first.select(F.explode(F.array("src", "dst")).alias("id"), "seen_at", F.lit(1).alias("gained"))
+    rows_of = log.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    # There are at most 2 * rows / BUSY_ROWS of them.
+    busy = materialize(rows_of.where((F.col("n") > BUSY_ROWS) & F.col("id").isNotNull()).select("id", F.lit(True).alias("busy")))
     out = log
     for end in ("src", "dst"):
-        out = out.join(known.toDF(end, "seen_at", f"{end}_degree"), [end, "seen_at"], "left")
-    return out.select(*log.columns, "src_degree", "dst_degree")
+        rows = out.withColumn("gained", F.lit(0)).unionByName(gained.withColumnRenamed("id", end), allowMissingColumns=True)
+        # Rows without an account are spread by hour too.
+        apart = F.col("busy").isNotNull() | F.col(end).isNull()
+        rows = rows.join(F.broadcast(busy.withColumnRenamed("id", end)), end, "left").withColumn(
+            "hour", F.when(apart, F.date_trunc("hour", "seen_at"))).drop("busy")
+        earlier = Window.partitionBy(end, "hour").orderBy(F.unix_micros("seen_at")).rangeBetween(Window.unboundedPreceding, -1)
+        counted = rows.withColumn("so_far", F.coalesce(F.sum("gained").over(earlier), F.lit(0))).where("gained = 0")
+        if not busy.isEmpty():
+            hours = rows.where(F.col("hour").isNotNull() & F.col(end).isNotNull()).groupBy(end, "hour").agg(F.sum("gained").alias("n"))
+            before = Window.partitionBy(end).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+            counted = counted.join(hours.select(end, "hour", F.sum("n").over(before).alias("in_hours")), [end, "hour"], "left").withColumn(
+                "so_far", F.col("so_far") + F.coalesce("in_hours", F.lit(0)))
+        out = counted.select(*out.columns, F.when(F.col(end).isNotNull() & F.col("seen_at").isNotNull(), F.col("so_far")).alias(f"{end}_degree"))
+    return out
 
 
 def trios_within(log: DataFrame, hours: int = 168) -> DataFrame:
