@@ -54,3 +54,8 @@ def test_each_end_of_a_row_is_shuffled_once(spark):
     log = spark.createDataFrame([(1, 2, START)], "src long, dst long, seen_at timestamp")
     plan = degrees_at_contact(log)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window ") == 2 and "contact-moments" not in plan
+
+
+def test_trios_are_not_dealt_out_contact_by_contact(spark):
+    log = spark.createDataFrame([(1, 2, START), (2, 3, START), (1, 3, START)], "src long, dst long, seen_at timestamp")
+    assert "Window" not in trios_within(log)._jdf.queryExecution().optimizedPlan().toString()

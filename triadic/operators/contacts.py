@@ -54,24 +54,28 @@ def degrees_at_contact(log: DataFrame) -> DataFrame:
 def trios_within(log: DataFrame, hours: int = 168) -> DataFrame:
     """``(a, b, c, first_at)``: trios whose three pairs all had a contact within ``hours``, and when that was first so.
 
-    For every triangle, the contacts of its pairs are put in order of time.  At
-    each of them, the latest contact of each pair so far is the best partner,
-    so no combinations are tried.  A triangle's group has the contacts of its
-    three pairs.
+    Every pair's contacts are one list, which is looked up for the three sides
+    of each triangle.  Within the row, they are put in order of time.  At each of
+    them, the latest contact of each pair so far is the best partner, so no
+    combinations are tried.
     """
-    contacts = stored(contact_pairs(log).distinct(), "contacts")
-    found = triangles(contacts.select("src", "dst").distinct()).select(F.sort_array(F.array("a", "b", "c")).alias("t"))
-
-    def side(number: int, one: int, other: int) -> Column:
-        return F.struct(F.lit(number).alias("side"), F.col("t")[one].alias("src"), F.col("t")[other].alias("dst"))
-
-    timed = found.select("t", F.inline(F.array(side(0, 0, 1), side(1, 0, 2), side(2, 1, 2)))).join(contacts, ["src", "dst"])
-    # Contacts at the same moment see each other: the default frame ends with the last of them.
-    so_far = Window.partitionBy("t").orderBy("seen_at")
-    latest = [F.max(F.when(F.col("side") == i, F.col("seen_at"))).over(so_far).alias(f"latest_{i}") for i in range(3)]
-    names = [f"latest_{i}" for i in range(3)]
-    close = timed.select("t", "seen_at", *latest).dropna(subset=names).where(F.least(*names) >= F.col("seen_at") - F.expr(f"INTERVAL {hours} HOURS"))
-    return close.groupBy("t").agg(F.min("seen_at").alias("first_at")).select(*[F.col("t")[i].alias("abc"[i]) for i in range(3)], "first_at")
+    contacts = stored(contact_pairs(log).groupBy("src", "dst").agg(F.collect_set("seen_at").alias("times")), "contacts")
+    t = F.sort_array(F.array("a", "b", "c"))
+    found = triangles(contacts.select("src", "dst")).select(*[t[i].alias("abc"[i]) for i in range(3)])
+    sides = ("ab", "ac", "bc")
+    for side in sides:
+        found = found.join(contacts.toDF(*side, side), list(side))
+    timed = F.array_sort(F.concat(*[F.arrays_zip(F.col(side).alias("at"), F.array_repeat(F.lit(side), F.size(side)).alias("side")) for side in sides]))
+    never = F.lit("0001-01-01 00:00:00").cast("timestamp")
+
+    def met(state: Column, contact: Column) -> Column:
+        latest = {side: F.when(contact["side"] == side, contact["at"]).otherwise(state[side]) for side in sides}
+        close = F.least(*latest.values()) >= contact["at"] - F.expr(f"INTERVAL {hours} HOURS")
+        return F.struct(*[at.alias(side) for side, at in latest.items()],
+                        F.coalesce(state["first_at"], F.when(close, contact["at"])).alias("first_at"))
+
+    start = F.struct(*[never.alias(side) for side in sides], F.lit(None).cast("timestamp").alias("first_at"))
+    return found.select("a", "b", "c", F.aggregate(timed, start, met)["first_at"].alias("first_at")).where("first_at IS NOT NULL")
 
 
 def rolling_contacts(log: DataFrame, days: int = 7, precision: int = 12) -> DataFrame:
