@@ -1,7 +1,7 @@
 import brute
 import pytest
 import triadic
-from triadic.operators import exact
+from triadic.operators import exact, sampling
 
 # Seven edges with one triangle (1, 2, 3) and a pendant path.
 SMALL = [(1, 2), (2, 3), (1, 3), (3, 4), (4, 5), (5, 6), (6, 7)]
@@ -91,3 +91,11 @@ def test_edge_support_counts_common_neighbours(spark):
     near = brute.adjacency(g)
     got = {(r.src, r.dst): r.support for r in triadic.edge_triangle_support(spark.createDataFrame(sorted(g), "src long, dst long")).collect()}
     assert got == {(a, b): len(near[a] & near[b]) for a, b in g}
+
+
+def test_edges_are_never_sent_through_the_driver(spark):
+    """A table that Spark takes for small may have millions of edges; only bins and hubs go to all tasks."""
+    g = df(spark, SMALL)
+    assert "Broadcast" not in exact.triangles(g)._jdf.queryExecution().executedPlan().toString()
+    drawn = sampling.draw_wedges(g, triadic.degrees(g), 10, 5, 2, 1, ())
+    assert drawn._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 2
