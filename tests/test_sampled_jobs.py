@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 from triadic.operators import degree, estimate, exact, sampling
-from triadic.plans import K, collection, interaction, uploads
+from triadic.plans import K, collection, interaction, studies, uploads
 
 
 def allowed_error(g, by):
@@ -75,3 +75,9 @@ def test_hub_shares_against_counting_rows(spark, small_tables):
         assert got[i].top_row_share == pytest.approx(covered / len(log))
     last = min(got.values(), key=lambda r: r.n_rows)
     assert last.top_row_share == pytest.approx(1) and last.top_wedge_share == pytest.approx(1)
+
+
+@pytest.mark.parametrize("job", [collection.accuracy_study, collection.coverage_by_family, studies.seed_coverage, studies.sample_size_sweep])
+def test_studies_count_degrees_once(spark, small_tables, job):
+    """The plan reads a stored degree table in all its branches, so it stays small enough for the driver."""
+    assert "explode(array(src" not in job(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
