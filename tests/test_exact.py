@@ -1,3 +1,6 @@
+import itertools
+import re
+
 import brute
 import pytest
 import triadic
@@ -99,3 +102,12 @@ def test_edges_are_never_sent_through_the_driver(spark):
     assert "Broadcast" not in exact.triangles(g)._jdf.queryExecution().executedPlan().toString()
     drawn = sampling.draw_wedges(g, triadic.degrees(g), 10, 5, 2, 1, ())
     assert drawn._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 2
+
+
+def test_pairs_of_neighbours_are_not_rows_of_a_shuffle(spark):
+    """A clique of 40 has 9,880 pairs of higher neighbours; they travel in fewer than 40 * 39 / 2 lists."""
+    edges = spark.createDataFrame(list(itertools.combinations(range(40), 2)), "src long, dst long")
+    found = exact.triangles(edges)
+    assert found.distinct().count() == found.count() == 9880
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert not any(re.search(r"\bc#", line) for line in joins)
