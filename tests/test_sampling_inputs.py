@@ -1,6 +1,7 @@
 from brute import adjacency, random_graph
 
 from triadic.operators.degree import degrees
+from triadic.operators.estimate import binned_estimates
 from triadic.operators.sampling import edge_triplets, sample_centers, sampled_neighbors
 
 
@@ -34,3 +35,18 @@ def test_sampled_centers_list_all_neighbours_in_some_order(spark):
         assert {r.neighbor: r.neighbor_degree for r in own} == {n: degree[n] for n in neighbours[center]}
     other = {(r.id, r.pos): r.neighbor for r in sampled_neighbors(df, centers, 5).collect()}
     assert other != {(r.id, r.pos): r.neighbor for r in rows}
+
+
+def test_columns_of_edges_can_be_carried_along(spark):
+    edges = spark.createDataFrame([(1, 2, 7)], "src long, dst long, support long")
+    labels = spark.createDataFrame([(1, "a")], "id long, label string")
+    got = edge_triplets(edges, labels.hint("shuffle_hash"), carried=["support"])
+    assert got.columns == ["src", "dst", "src_label", "dst_label", "support"] and tuple(got.first()) == (1, 2, "a", None, 7)
+
+
+def test_tables_that_grow_with_the_graphs_are_not_gathered(spark):
+    """Every join says how it is done, so none gathers degrees or bins in the driver because their files are small."""
+    edges = spark.createDataFrame([("x", 1, 2), ("y", 1, 2), ("y", 2, 3)], "graph string, src long, dst long")
+    plan = binned_estimates(edges, 10, 1000, 2, 1, ["graph"])[0]._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and all("strategy=" in line for line in joins)
