@@ -81,3 +81,9 @@ def test_hub_shares_against_counting_rows(spark, small_tables):
 def test_studies_count_degrees_once(spark, small_tables, job):
     """The plan reads a stored degree table in all its branches, so it stays small enough for the driver."""
     assert "explode(array(src" not in job(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_drawn_wedges_of_files_do_not_carry_paths(spark, small_tables):
+    plan = uploads.uploaded_file_triangle_estimates(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    closing = [line for line in plan.splitlines() if "Join " in line and "v1#" in line]
+    assert closing and not any("file_id#" in line for line in closing)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triadic.operators import edges, estimate, exact
 from triadic.plans import K, OMEGA, SEED, TAU
-from triadic.session import fresh_work_dir, materialize, result_dir
+from triadic.session import fresh_work_dir, materialize, result_dir, stored
 from triadic.sources import edge_lists
 from triadic.sources.profiles import EXACT_HEADER
 from triadic.sources.tables import read_table
@@ -55,28 +55,36 @@ def load_uploaded_edge_files(spark: SparkSession, folder: str, out: str | None =
 
 
 def uploaded_graphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(simple graphs keyed by file_id, outcome of every file)``."""
+    """``(simple graphs keyed by file_id, outcome of every file)``; the graphs are computed once."""
+    graphs, outcomes = _simple_graphs(spark, folder)
+    return materialize(graphs), outcomes
+
+
+def _simple_graphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     parsed = _parsed(spark, folder)
     outcomes = edge_lists.file_outcomes(parsed)
     raw = edge_lists.accepted_edges(parsed, outcomes)
     deduped = edges.drop_reciprocal_edges(raw, by=BY)
-    return materialize(edges.simplify(deduped, by=BY)), outcomes
+    return edges.simplify(deduped, by=BY), outcomes
 
 
 def uploaded_file_triangle_estimates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per accepted file: simple edge count and estimated triangles (rounded).
 
     The outcome of every file, with the first bad line of rejected ones, is
-    written as a table to ``out`` (a new folder by default).
+    written as a table to ``out`` (a new folder by default).  Files are numbered
+    for the estimate, so that drawn wedges do not carry long paths.
     """
-    g, outcomes = uploaded_graphs(spark, folder)
+    g, outcomes = _simple_graphs(spark, folder)
     target = out or fresh_work_dir(spark, "uploaded-file-outcomes")
     outcomes.write.parquet(target)
-    accepted = spark.read.parquet(target).where("status = 'loaded'").select("file_id")
-    est, bins = estimate.binned_estimates(g, K, TAU, OMEGA, SEED, BY)
-    glob = estimate.global_from_estimates(est.drop("seed"), bins, BY)
-    n_edges = g.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    out = accepted.join(n_edges, "file_id", "left").join(glob, "file_id", "left")
+    accepted = stored(spark.read.parquet(target).where("status = 'loaded'").select(
+        "file_id", F.monotonically_increasing_id().alias("file_no")), "accepted-files")
+    numbered = stored(g.join(accepted, "file_id").select("file_no", "src", "dst"), "numbered-graphs")
+    est, bins = estimate.binned_estimates(numbered, K, TAU, OMEGA, SEED, ["file_no"])
+    glob = estimate.global_from_estimates(est.drop("seed"), bins, ["file_no"])
+    n_edges = numbered.groupBy("file_no").agg(F.count(F.lit(1)).alias("n_edges"))
+    out = accepted.join(n_edges, "file_no", "left").join(glob, "file_no", "left")
     return out.select(
         "file_id",
         F.coalesce("n_edges", F.lit(0).cast("long")).alias("n_edges"),
