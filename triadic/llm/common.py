@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-import zipfile
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triadic.session import send_code as send_code
+
 # ASCII white space, as a set of characters and as a regular expression.
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -16,26 +14,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 NO_ID = 2**63 - 1
 
-_sent_to: set[str] = set()
-
-
-def send_code(spark: SparkSession) -> None:
-    """Gives the executors' Python processes this package, once per application.
-
-    Operators that run Python on the executors need it there; sending it frees
-    the user from installing the package on every machine.
-    """
-    context = spark.sparkContext
-    if context.applicationId in _sent_to:
-        return
-    package = Path(__file__).parent.parent
-    archive = Path(tempfile.mkdtemp(prefix="triadic-code-")) / "triadic-code.zip"
-    with zipfile.ZipFile(archive, "w") as out:
-        for file in sorted(package.rglob("*.py")):
-            out.write(file, file.relative_to(package.parent))
-    context.addPyFile(str(archive))
-    _sent_to.add(context.applicationId)
-
 
 def text_of(column: str = "text") -> Column:
     """The text, empty where it is null."""
