@@ -1,10 +1,13 @@
 import math
+import re
 
 import brute
 import pytest
 import triadic
 from pyspark.sql import functions as F
 from triadic.operators import estimate, sampling
+from triadic.operators.degree import degrees
+from triadic.session import joined_in_place
 
 
 def df(spark, rows):
@@ -198,3 +201,26 @@ def test_tallies_of_enumerated_graphs(spark, edges, tallies):
     g = df(spark, edges)
     found = estimate.tally_wedges(sampling.close_wedges(sampling.sample_wedges(g), g)).collect()
     assert {r.bin: (r.q0, r.q1, r.q2, r.q3) for r in found} == tallies
+
+
+def keyed_graphs(spark):
+    """A few small graphs and a larger one, keyed by ``graph_id``."""
+    rows = [(g, a, b) for g, (n, p) in enumerate([(12, 0.5), (20, 0.4), (60, 0.3), (9, 0.9)]) for a, b in sorted(brute.random_graph(n, p, g))]
+    return spark.createDataFrame(rows, "graph_id long, src long, dst long")
+
+
+def test_wedges_of_small_graphs_are_not_shuffled(spark):
+    g = keyed_graphs(spark)
+    placed = [table.repartition(3, "graph_id") for table in (g, degrees(g, ["graph_id"]))]
+    with joined_in_place(spark):
+        tallies = estimate._tallies(sampling.draw_wedges_in_place, *placed, 20, 1000, 2, 1, ["graph_id"])
+        plan = tallies._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "v1" in plan and not re.search(r"Exchange hashpartitioning\(graph_id#\d+L, v1", plan)
+
+
+def test_large_graphs_get_the_same_estimates_as_small_ones(spark, monkeypatch):
+    g = keyed_graphs(spark)
+    together = estimate.approx_clustering_profile(g, k=20, by=["graph_id"]).collect()
+    monkeypatch.setattr(estimate, "LISTED_NEIGHBORS", 100)
+    assert estimate.approx_clustering_profile(g, k=20, by=["graph_id"]).collect() == together
+    assert {r.graph_id for r in together} == {0, 1, 2, 3}

@@ -16,15 +16,15 @@ samples adds 0) and the triangle estimate is ``sum(P_b*coeff_b)/3``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triadic.functions.binning import degree_bin
 from triadic.operators.degree import degrees
-from triadic.operators.sampling import _seed_column, bin_wedge_totals, draw_wedges, edge_triplets
-from triadic.session import materialize
+from triadic.operators.sampling import LISTED_NEIGHBORS, _seed_column, bin_wedge_totals, draw_wedges, draw_wedges_in_place, edge_triplets
+from triadic.session import joined_in_place, materialize, shuffle_width
 
 
 def tally_wedges(checked: DataFrame, tau: int = 1000, omega: float = 2, by: Sequence[str] = ()) -> DataFrame:
@@ -73,19 +73,43 @@ def binned_estimates(edges: DataFrame, k: int, tau: int, omega: float, seeds: in
     """``(estimates, bins)``: per-(seed, bin) estimates and the bin wedge totals.
 
     A ``degree_table`` is read by many branches and should be a stored one.
-    Only closed wedges are counted by the bins of their outer vertices.  Those
-    degrees come with the closing edge, so a drawn wedge is shuffled once.
+    With graph keys ``by``, each small graph is first brought to one place as a
+    whole.  Its wedges are drawn and checked there, so they are never shuffled,
+    however many there are.  Large graphs are spread over all tasks.
     """
     deg = degree_table if degree_table is not None else materialize(degrees(edges, by))
     bins = bin_wedge_totals(deg, tau, omega, by)
-    wedges = draw_wedges(edges, deg, k, tau, omega, seeds, by).select(
+    if not by:
+        return estimate_by_bin(_tallies(draw_wedges, edges, deg, k, tau, omega, seeds, by), bins, by), bins
+    large = deg.groupBy(*by).agg(F.sum("degree").alias("ends")).where(F.col("ends") > 2 * LISTED_NEIGHBORS).drop("ends")
+    some_large = not large.isEmpty()
+    placed = []
+    for table in (edges, deg):
+        small = table.join(large.hint("merge"), [*by], "left_anti") if some_large else table
+        placed.append(small.repartition(shuffle_width(edges.sparkSession), *by))
+    with joined_in_place(edges.sparkSession):
+        tallies = materialize(_tallies(draw_wedges_in_place, *placed, k, tau, omega, seeds, by))
+    if some_large:
+        spread = [table.join(large.hint("merge"), [*by], "left_semi") for table in (edges, deg)]
+        tallies = tallies.unionByName(_tallies(draw_wedges, *spread, k, tau, omega, seeds, by))
+    return estimate_by_bin(tallies, bins, by), bins
+
+
+def _tallies(draw: Callable[..., DataFrame], edges: DataFrame, deg: DataFrame, k: int, tau: int, omega: float,
+             seeds: int | Sequence[int], by: Sequence[str]) -> DataFrame:
+    """``tally_wedges`` of the wedges that ``draw`` takes from ``edges``.
+
+    Only closed wedges are counted by the bins of their outer vertices.  Those
+    degrees come with the closing edge, so a drawn wedge is shuffled once at most.
+    """
+    wedges = draw(edges, deg, k, tau, omega, seeds, by).select(
         *by, "seed", "v1", "v2", degree_bin("center_degree", tau, omega).alias("bin"))
     # Without the hint, Spark may take the degrees for small and send them all through the driver.
     closing = edge_triplets(edges, deg.hint("merge"), by).select(
         *by, F.col("src").alias("v1"), F.col("dst").alias("v2"), F.col("src_degree").alias("v1_degree"),
         F.col("dst_degree").alias("v2_degree"), F.lit(True).alias("closed"))
     checked = wedges.join(closing.hint("shuffle_hash"), [*by, "v1", "v2"], "left").withColumn("closed", F.coalesce("closed", F.lit(False)))
-    return estimate_by_bin(tally_wedges(checked, tau, omega, by), bins, by), bins
+    return tally_wedges(checked, tau, omega, by)
 
 
 def global_from_estimates(estimates: DataFrame, bins: DataFrame, by: Sequence[str] = (),

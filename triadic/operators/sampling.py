@@ -183,14 +183,12 @@ def _with_positions(slots: DataFrame) -> DataFrame:
     return slots.withColumns({"pos_a": pos_a, "pos_b": pos_b})
 
 
-def _wedges_of_listed(edges: DataFrame, centers: DataFrame, hubs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``(seed, center, center_degree, va, vb)``: wedges of ``centers``, none of which is one of ``hubs``.
+def _wedges_of_listed(ends: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(seed, center, center_degree, va, vb)``: wedges of ``centers``, whose neighbours are in ``ends``, ``(id, neighbor)``.
 
-    Each edge is shuffled once to either end, whatever the number of seeds and
-    samples: neighbours are put in a seed's order, and pairs drawn, within the row.
+    Neighbours are put in a seed's order, and pairs drawn, within the row.
     """
-    ends = symmetrize(edges, by).toDF(*by, "id", "neighbor").join(F.broadcast(hubs), [*by, "id"], "left_anti")
-    lists = ends.repartition(shuffle_width(edges.sparkSession), *by, "id").groupBy(*by, "id").agg(F.collect_list("neighbor").alias("_neighbors"))
+    lists = ends.groupBy(*by, "id").agg(F.collect_list("neighbor").alias("_neighbors"))
     ranked = F.sort_array(F.transform("_neighbors", lambda n: F.struct(
         unit_hash(F.col("seed"), "nbr", F.col("id"), n).alias("h"), n.alias("neighbor"))))
     # Without the hint, Spark may take the lists for small and send them all through the driver.
@@ -224,11 +222,28 @@ def draw_wedges(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, ome
     large = F.col("degree") > LISTED_NEIGHBORS
     # There are at most 2 * edges / LISTED_NEIGHBORS of them.
     hubs = degree_table.where(large).select(*by, "id", "degree")
-    w = _wedges_of_listed(edges, centers.where(~large), hubs.drop("degree"), by)
+    # Each edge is shuffled once to either end, whatever the number of seeds and samples.
+    ends = symmetrize(edges, by).toDF(*by, "id", "neighbor").join(F.broadcast(hubs.drop("degree")), [*by, "id"], "left_anti")
+    w = _wedges_of_listed(ends.repartition(shuffle_width(edges.sparkSession), *by, "id"), centers.where(~large), by)
     if not hubs.isEmpty():
         first = seeds if isinstance(seeds, int) else seeds[0]
         w = w.unionByName(_wedges_of_hubs(edges, centers.where(large), hubs, first, by))
-    return w.select(*by, "seed", "center", F.least("va", "vb").alias("v1"), F.greatest("va", "vb").alias("v2"), "center_degree")
+    return _in_order(w, by)
+
+
+def draw_wedges_in_place(edges: DataFrame, degree_table: DataFrame, k: int, tau: int, omega: float,
+                         seeds: int | Sequence[int], by: Sequence[str]) -> DataFrame:
+    """The wedges of ``draw_wedges`` for graphs of at most ``LISTED_NEIGHBORS`` edges, each drawn where its graph lies.
+
+    ``edges`` and ``degree_table`` must be partitioned by ``by`` alone and into
+    the same number of partitions; the wedges are then, too.
+    """
+    centers = centers_with_quota(degree_table, k, tau, omega, seeds, by).where("n_samples >= 1")
+    return _in_order(_wedges_of_listed(symmetrize(edges, by).toDF(*by, "id", "neighbor"), centers, by), by)
+
+
+def _in_order(wedges: DataFrame, by: Sequence[str]) -> DataFrame:
+    return wedges.select(*by, "seed", "center", F.least("va", "vb").alias("v1"), F.greatest("va", "vb").alias("v2"), "center_degree")
 
 
 def sampled_neighbors(edges: DataFrame, centers: DataFrame, seed: int = 123456, by: Sequence[str] = ()) -> DataFrame:
