@@ -69,17 +69,17 @@ def with_error_bound(estimates: DataFrame, delta: float = 0.01) -> DataFrame:
 
 
 def binned_estimates(edges: DataFrame, k: int, tau: int, omega: float, seeds: int | Sequence[int],
-                     by: Sequence[str], degree_table: DataFrame | None = None):
+                     by: Sequence[str], degree_table: DataFrame | None = None, in_place: bool = False):
     """``(estimates, bins)``: per-(seed, bin) estimates and the bin wedge totals.
 
     A ``degree_table`` is read by many branches and should be a stored one.
-    With graph keys ``by``, each small graph is first brought to one place as a
+    With ``in_place`` and graph keys ``by``, each small graph is first brought to one place as a
     whole.  Its wedges are drawn and checked there, so they are never shuffled,
     however many there are.  Large graphs are spread over all tasks.
     """
     deg = degree_table if degree_table is not None else materialize(degrees(edges, by))
     bins = bin_wedge_totals(deg, tau, omega, by)
-    if not by:
+    if not (by and in_place):
         return estimate_by_bin(_tallies(draw_wedges, edges, deg, k, tau, omega, seeds, by), bins, by), bins
     large = deg.groupBy(*by).agg(F.sum("degree").alias("ends")).where(F.col("ends") > 2 * LISTED_NEIGHBORS).drop("ends")
     some_large = not large.isEmpty()
@@ -143,7 +143,7 @@ def global_from_estimates(estimates: DataFrame, bins: DataFrame, by: Sequence[st
 def approx_clustering_profile(edges: DataFrame, k: int = 10000, tau: int = 1000, omega: float = 2,
                               seed: int = 123456, delta: float = 0.01, by: Sequence[str] = ()) -> DataFrame:
     """The per-bin report ``(bin, coeff, triangles, n_samples, error)``, ascending by bin."""
-    est, _ = binned_estimates(edges, k, tau, omega, seed, by)
+    est, _ = binned_estimates(edges, k, tau, omega, seed, by, in_place=True)
     return with_error_bound(est.drop("seed"), delta).orderBy(*by, "bin")
 
 
